@@ -80,3 +80,14 @@ def id_date_text(text: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Fractional seconds from ``earlier`` to ``later``."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def duckdb_utc_text(expr: str) -> str:
+    """DuckDB SQL for :func:`utc_text` (``expr`` is a TIMESTAMPTZ)."""
+    return (f"regexp_replace(strftime(timezone('UTC', {expr}), '%Y-%m-%d %H:%M:%S.%f'), "
+            f"'\\.000000$', '')")
+
+
+def duckdb_id_time(expr: str) -> str:
+    """DuckDB SQL for :func:`id_time` as a UTC TIMESTAMP."""
+    return f"try_strptime(left({expr}, 15), '%Y%m%d_%H%M%S')"

@@ -109,3 +109,44 @@ def kpi_trend_frame(tickers: DataFrame) -> DataFrame:
 
 def kpi_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kpi_trend_frame(tables.tickers(spark, sf_dir))
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# KPI queries return; the tests compare the Spark results with it.
+def _kpi_select(src: str) -> str:
+    from tickerscope.functions.numbers import duckdb_read_decimal
+    from tickerscope.functions.timefmt import duckdb_utc_text
+
+    return f"""
+    SELECT batch_id,
+           count(DISTINCT symbol) AS count_cryptos,
+           min(price) FILTER (WHERE price <> 0) AS last_price_min,
+           max(price) AS last_price_max,
+           avg(price) FILTER (WHERE price <> 0) AS last_price_avg,
+           {duckdb_utc_text('max(timestamp_ingestion)')} AS latest_ingestion
+    FROM (SELECT batch_id, symbol, timestamp_ingestion, {duckdb_read_decimal('lastPrice')} AS price FROM {src})
+    GROUP BY batch_id"""
+
+
+KPI_HISTORY_SQL = _kpi_select("tickers")
+
+KPI_SUMMARY_SQL = f"""
+SELECT batch_id, count_cryptos, last_price_min, last_price_max, last_price_avg
+FROM ({_kpi_select("(SELECT * FROM tickers WHERE batch_id = (SELECT max(batch_id) FROM tickers))")})"""
+
+KPI_JOB_SQL = f"""
+SELECT *, CAST(NULL AS VARCHAR) AS created_at
+FROM ({_kpi_select("(SELECT * FROM tickers WHERE batch_id = (SELECT max(batch_id) FROM tickers))")})"""
+
+DAILY_KPIS_SQL = f"""
+SELECT left(batch_id, 4) || '-' || substr(batch_id, 5, 2) || '-' || substr(batch_id, 7, 2) AS day, k.*
+FROM ({_kpi_select('''(SELECT * FROM tickers WHERE batch_id IN
+        (SELECT max(batch_id) FROM tickers GROUP BY left(batch_id, 8)))''')}) k"""
+
+KPI_TREND_SQL = f"""
+SELECT batch_id, count_cryptos, last_price_avg,
+       lag(batch_id) OVER w AS prev_batch_id,
+       count_cryptos - lag(count_cryptos) OVER w AS count_change,
+       CASE WHEN lag(last_price_avg) OVER w <> 0 THEN last_price_avg / lag(last_price_avg) OVER w END AS avg_ratio
+FROM ({_kpi_select("(SELECT * FROM tickers WHERE batch_id NOT LIKE '%\\_test' ESCAPE '\\')")})
+WINDOW w AS (ORDER BY batch_id)"""

@@ -75,3 +75,40 @@ def price_moves_frame(tickers: DataFrame) -> DataFrame:
 
 def price_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
     return price_moves_frame(tables.tickers(spark, sf_dir))
+
+
+# Reference SQL (DuckDB). Ties on the ordering fields are broken by the
+# remaining columns, largest first, as the struct maximum does.
+def _newest_sql(keys: list[str], order: list[str], extra: str = "") -> str:
+    rest = [c for c in schemas.STORE_COLUMNS if c not in order and c not in keys]
+    ordering = ", ".join(f'"{c}" DESC NULLS LAST' for c in order + rest)
+    cols = ", ".join(f'"{c}"' for c in schemas.STORE_COLUMNS)
+    return f"""
+    SELECT {cols}{extra} FROM (
+      SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {ordering}) AS rn_,
+             count(*) OVER (PARTITION BY {", ".join(keys)}) AS polls
+      FROM tickers WHERE symbol IS NOT NULL) WHERE rn_ = 1"""
+
+
+CURRENT_TICKERS_SQL = _newest_sql(["symbol"], ORDER_FIELDS)
+SNAPSHOT_SYMBOL_LATEST_SQL = _newest_sql(["batch_id", "symbol"], ["closeTime", "lastId"], ", polls")
+
+
+def _price_moves_sql() -> str:
+    from tickerscope.functions.numbers import duckdb_read_decimal
+
+    return f"""
+    WITH per AS (
+      SELECT symbol, batch_id, {duckdb_read_decimal('lastPrice')} AS price FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol, batch_id
+                                     ORDER BY closeTime DESC NULLS LAST, lastId DESC NULLS LAST,
+                                              lastPrice DESC NULLS LAST) AS rn_
+        FROM tickers WHERE symbol IS NOT NULL AND batch_id NOT LIKE '%\\_test' ESCAPE '\\') WHERE rn_ = 1),
+    m AS (SELECT symbol, batch_id, lag(batch_id) OVER w AS prev_batch_id, lag(price) OVER w AS prev_price, price
+          FROM per WINDOW w AS (PARTITION BY symbol ORDER BY batch_id))
+    SELECT *, CASE WHEN price <> 0 AND prev_price <> 0 AND isfinite(price) AND isfinite(prev_price)
+                   THEN price / prev_price - 1 END AS change
+    FROM m WHERE prev_batch_id IS NOT NULL"""
+
+
+PRICE_MOVES_SQL = _price_moves_sql()

@@ -156,3 +156,79 @@ def ranking_turnover_frame(tickers: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def ranking_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ranking_turnover_frame(tables.tickers(spark, sf_dir))
+
+
+# Reference SQL (DuckDB) for the ranking queries.
+def _ranked_sql(src: str, directions=("asc", "desc")) -> str:
+    from tickerscope.functions.numbers import duckdb_read_decimal
+
+    parts = []
+    for d in directions:
+        vol = "quoteVolume ASC" if d == "asc" else "quoteVolume DESC"
+        parts.append(f"""
+        SELECT batch_id, '{d}' AS direction,
+               row_number() OVER (PARTITION BY batch_id ORDER BY {vol}, symbol ASC NULLS LAST, lastPrice ASC) AS rank,
+               symbol, lastPrice, quoteVolume
+        FROM r""")
+    return f"""
+    WITH r AS (SELECT * FROM (SELECT batch_id, symbol, {duckdb_read_decimal('lastPrice')} AS lastPrice,
+                                     {duckdb_read_decimal('quoteVolume')} AS quoteVolume FROM {src})
+               WHERE lastPrice <> 0 AND quoteVolume IS NOT NULL)
+    SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE rank <= 20"""
+
+
+_NEWEST = "(SELECT * FROM tickers WHERE batch_id = (SELECT max(batch_id) FROM tickers))"
+
+RANKING_HISTORY_SQL = _ranked_sql("tickers")
+TOP_BY_VOLUME_SQL = f"SELECT batch_id, rank, symbol, lastPrice, quoteVolume FROM ({_ranked_sql(_NEWEST, ('desc',))})"
+BOTTOM_BY_VOLUME_SQL = f"SELECT batch_id, rank, symbol, lastPrice, quoteVolume FROM ({_ranked_sql(_NEWEST, ('asc',))})"
+
+
+def _movers_sql() -> str:
+    from tickerscope.functions.numbers import duckdb_read_decimal
+
+    return f"""
+    WITH r AS (SELECT * FROM (SELECT batch_id, symbol, lastPrice, {duckdb_read_decimal('priceChangePercent')} AS pct
+                              FROM {_NEWEST}) WHERE isfinite(pct))
+    SELECT * FROM (
+      SELECT batch_id, 'gainers' AS direction,
+             row_number() OVER (ORDER BY pct DESC, symbol ASC NULLS LAST, lastPrice ASC NULLS LAST) AS rank, symbol, pct
+      FROM r
+      UNION ALL
+      SELECT batch_id, 'losers', row_number() OVER (ORDER BY pct ASC, symbol ASC NULLS LAST, lastPrice ASC NULLS LAST),
+             symbol, pct
+      FROM r) WHERE rank <= 20"""
+
+
+TOP_MOVERS_SQL = _movers_sql()
+
+
+def _concentration_sql() -> str:
+    from tickerscope.functions.numbers import duckdb_read_decimal
+
+    return f"""
+    WITH r AS (SELECT * FROM (SELECT batch_id, {duckdb_read_decimal('lastPrice')} AS p,
+                                     {duckdb_read_decimal('quoteVolume')} AS v FROM tickers)
+               WHERE p <> 0 AND isfinite(v)),
+    k AS (SELECT batch_id, v, row_number() OVER (PARTITION BY batch_id ORDER BY v DESC) AS rn FROM r),
+    t AS (SELECT batch_id, sum(v) AS top20_volume FROM k WHERE rn <= 20 GROUP BY batch_id),
+    a AS (SELECT batch_id, count(*) AS counted_rows, sum(v) AS total_volume FROM r GROUP BY batch_id)
+    SELECT a.batch_id, counted_rows, total_volume, top20_volume,
+           CASE WHEN total_volume <> 0 THEN top20_volume / total_volume END AS top20_share
+    FROM a JOIN t USING (batch_id)"""
+
+
+VOLUME_CONCENTRATION_SQL = _concentration_sql()
+
+RANKING_TURNOVER_SQL = f"""
+WITH top AS (SELECT DISTINCT batch_id, symbol FROM ({_ranked_sql("tickers", ("desc",))}) WHERE symbol IS NOT NULL),
+ids AS (SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev_batch_id
+        FROM (SELECT DISTINCT batch_id FROM tickers))
+SELECT batch_id, prev_batch_id,
+  (SELECT count(*) FROM top a WHERE a.batch_id = ids.batch_id
+     AND a.symbol IN (SELECT symbol FROM top b WHERE b.batch_id = ids.prev_batch_id)) AS kept,
+  (SELECT count(*) FROM top a WHERE a.batch_id = ids.batch_id
+     AND a.symbol NOT IN (SELECT symbol FROM top b WHERE b.batch_id = ids.prev_batch_id)) AS entered,
+  (SELECT count(*) FROM top b WHERE b.batch_id = ids.prev_batch_id
+     AND b.symbol NOT IN (SELECT symbol FROM top a WHERE a.batch_id = ids.batch_id)) AS "left"
+FROM ids WHERE prev_batch_id IS NOT NULL"""

@@ -121,3 +121,35 @@ def approx_price_quantiles_frame(tickers: DataFrame, accuracy: int = QUANTILE_AC
 
 def approx_price_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return approx_price_quantiles_frame(tables.tickers(spark, sf_dir))
+
+
+# Reference SQL (DuckDB) for the per-pair queries.
+def _sql():
+    from tickerscope.functions.numbers import duckdb_read_decimal
+
+    live = "(SELECT * FROM tickers WHERE batch_id NOT LIKE '%\\_test' ESCAPE '\\')"
+    norm = "upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'))"
+    presence = f"""
+    SELECT symbol, min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id,
+           count(DISTINCT batch_id) AS snapshots, count(*) AS rows,
+           min(batch_id) > (SELECT min(batch_id) FROM {live}) AS listed_late,
+           max(batch_id) < (SELECT max(batch_id) FROM {live}) AS gone_early
+    FROM {live} WHERE symbol IS NOT NULL GROUP BY symbol"""
+    price_range = f"""
+    SELECT symbol, count(*) AS rows, min(p) FILTER (WHERE p <> 0) AS price_min, max(p) AS price_max,
+           avg(p) FILTER (WHERE p <> 0) AS price_avg
+    FROM (SELECT symbol, {duckdb_read_decimal('lastPrice')} AS p FROM tickers WHERE symbol IS NOT NULL)
+    GROUP BY symbol"""
+    conflicts = f"""
+    SELECT {norm} AS normalized, list_sort(list(DISTINCT symbol)) AS variants, count(*) AS rows,
+           count(DISTINCT batch_id) AS snapshots
+    FROM tickers WHERE symbol IS NOT NULL GROUP BY 1 HAVING count(DISTINCT symbol) >= 2"""
+    distinct = f"""
+    SELECT count(DISTINCT symbol) AS symbols,
+           count(DISTINCT CASE WHEN {norm} <> '' THEN {norm} END) AS normalized_symbols,
+           count(DISTINCT batch_id) AS snapshots, count(*) AS rows
+    FROM tickers"""
+    return presence, price_range, conflicts, distinct
+
+
+SYMBOL_PRESENCE_SQL, SYMBOL_PRICE_RANGE_SQL, SYMBOL_CASE_CONFLICTS_SQL, DISTINCT_SYMBOLS_HISTORY_SQL = _sql()
