@@ -5,39 +5,25 @@ rows (see :mod:`tickerscope.operators.latest`): a row is replaced only by a
 newer one, new symbols are inserted and nothing is deleted, so merging the
 same input again changes nothing.
 
-Each merge writes a new version folder ``v=<n>`` next to the previous ones
-and readers take the greatest committed version (one holding Spark's
-``_SUCCESS`` marker), so a reader never sees a half-written table and the
-merge never overwrites the files it reads.
+Each merge writes a new whole version (:mod:`tickerscope.plans.versioned`);
+the table holds one row per pair, so its size follows the number of pairs,
+not the ticker volume.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerscope import schemas
 from tickerscope.operators.latest import ORDER_FIELDS, current_tickers_frame, newest_per
-from tickerscope.sources import fs, tables
+from tickerscope.plans import versioned
+from tickerscope.sources import tables
 from tickerscope.workspace import run_folder
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    versions = []
-    for e in fs.list_dir(spark, root):
-        if e.is_dir and e.name.startswith("v=") and e.name[2:].isdigit():
-            if fs.exists(spark, f"{e.path}/_SUCCESS"):
-                versions.append(int(e.name[2:]))
-    return sorted(versions)
-
-
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.schema(schemas.TICKERS).parquet(f"{root.rstrip('/')}/v={version}")
-
-
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = committed_versions(spark, root)
-    return read_version(spark, root, versions[-1]) if versions else None
+    versions = versioned.committed_versions(spark, root)
+    return versioned.read_version(spark, root, versions[-1], schemas.TICKERS) if versions else None
 
 
 def merge_current(updates: DataFrame, root: str, version: int | None = None) -> DataFrame:
@@ -47,22 +33,18 @@ def merge_current(updates: DataFrame, root: str, version: int | None = None) ->
     id, so a retried batch rewrites its own version from the same base).
     """
     spark = updates.sparkSession
-    versions = committed_versions(spark, root)
+    versions = versioned.committed_versions(spark, root)
     if version is None:
         version = (versions[-1] + 1) if versions else 1
     base = [v for v in versions if v < version]
     candidates = current_tickers_frame(updates.select(*schemas.STORE_COLUMNS))
     if base:
-        held = read_version(spark, root, base[-1])
+        held = versioned.read_version(spark, root, base[-1], schemas.TICKERS)
         candidates = newest_per(candidates.unionByName(held), ["symbol"], ORDER_FIELDS)
-    candidates.hint("rebalance").write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={version}")
-    return read_version(spark, root, version)
+    versioned.write_version(candidates, root, version)
+    return versioned.read_version(spark, root, version, schemas.TICKERS)
 
 
 def current_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the stored history into a fresh current-state table and return it."""
     return merge_current(tables.tickers(spark, sf_dir), run_folder(spark, "current_tickers"))
-
-
-def with_version_column(df: DataFrame, version: int) -> DataFrame:
-    return df.withColumn("version", F.lit(version))

@@ -1,11 +1,13 @@
 """Publishing results as tables: ``stats``, ``top_asc`` and ``top_desc``.
 
-Each table is partitioned by ``batch_id``. The default mode overwrites only
-the partitions of the snapshots being published (dynamic partition
-overwrite), so a rerun replaces its own results instead of adding copies;
-``mode="append"`` keeps every run, as a document store would. Any Spark
-writer format works (``parquet`` by default; ``json``; a connector's format
-name with its ``options``).
+Each table holds rows of many snapshots, keyed by ``batch_id``. The default
+mode replaces the rows of the snapshots being published, so a rerun
+replaces its own results instead of adding copies; ``mode="append"`` keeps
+every run, as a document store would. The tables are small (one stats row
+and at most 20 ranking rows per snapshot and table), so each publish
+writes a new whole version of the table (:mod:`tickerscope.plans.versioned`)
+instead of one tiny file per snapshot. Any Spark writer format works
+(``parquet`` by default; ``json``; a connector's format with ``options``).
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerscope.plans import versioned
+
 STATS = "stats"
 TOP_ASC = "top_asc"
 TOP_DESC = "top_desc"
@@ -40,24 +44,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_by_snapshot(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
-                      options: dict | None = None) -> None:
-    """Write ``df`` partitioned by ``batch_id``.
-
-    ``overwrite`` replaces only the ``batch_id`` partitions present in ``df``.
-    The rebalance hint lets adaptive execution split a large snapshot over
-    several writers and merge small ones.
-    """
-    w = df.hint("rebalance", "batch_id").write.format(fmt).options(**(options or {})).partitionBy("batch_id")
-    if mode == "overwrite":
-        w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    elif mode == "append":
-        w = w.mode("append")
-    else:
-        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-    w.save(path)
-
-
 def stats_frame(kpis: DataFrame, created_at: str | None = None) -> DataFrame:
     """KPI rows in the published layout (``latest_ingestion`` as ``current_timestamp``)."""
     created = F.lit(created_at or None).cast("string")
@@ -74,22 +60,21 @@ def publish_rankings(rankings: DataFrame, root: str, mode: str = "overwrite", fm
                      options: dict | None = None) -> None:
     """``asc`` rows to ``top_asc`` and ``desc`` rows to ``top_desc``."""
     for direction, name in (("asc", TOP_ASC), ("desc", TOP_DESC)):
-        rows = rankings.where(F.col("direction") == direction).select("rank", "symbol", "lastPrice",
-                                                                     "quoteVolume", "batch_id")
-        write_by_snapshot(rows, table_path(root, name), mode, fmt, options)
+        rows = rankings.where(F.col("direction") == direction)
+        versioned.replace_snapshots(rows, table_path(root, name), RANKING_SCHEMA, mode, fmt, options)
 
 
 def publish_stats(stats: DataFrame, root: str, mode: str = "overwrite", fmt: str = "parquet",
                   options: dict | None = None) -> None:
-    write_by_snapshot(stats, table_path(root, STATS), mode, fmt, options)
+    versioned.replace_snapshots(stats, table_path(root, STATS), STATS_SCHEMA, mode, fmt, options)
 
 
 def read_stats(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).schema(STATS_SCHEMA).load(table_path(root, STATS))
+    return versioned.read_latest(spark, table_path(root, STATS), STATS_SCHEMA, fmt)
 
 
 def read_ranking(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).schema(RANKING_SCHEMA).load(table_path(root, name))
+    return versioned.read_latest(spark, table_path(root, name), RANKING_SCHEMA, fmt)
 
 
 def stats_as_kpis(stats: DataFrame) -> DataFrame:

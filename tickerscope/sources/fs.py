@@ -52,3 +52,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     _, d = _fs(spark, dst)
     fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove ``path`` recursively; only for folders the caller created itself."""
+    f, p = _fs(spark, path)
+    f.delete(p, True)

@@ -1,8 +1,8 @@
 """Per-snapshot KPIs and rankings kept published while rows keep arriving.
 
 Exact distinct counts and rankings are not streaming aggregates, so each
-micro-batch is reduced to mergeable contributions, stored per
-``(batch_id, epoch)``:
+micro-batch is reduced to mergeable contributions, stored per micro-batch
+(``epoch``) and read back with a ``batch_id`` filter pushed to the scan:
 
 * per ``(batch_id, symbol)``: rows, least non-zero price, greatest price,
   sum and count of non-zero prices, newest ingestion time;
@@ -68,8 +68,9 @@ def kpis_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    (df.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", "epoch").parquet(path))
+    """Contributions of one micro-batch; a retry overwrites only its own epoch folder."""
+    (df.withColumn("epoch", F.lit(epoch_id).cast("bigint")).hint("rebalance").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
 
 def publish_micro_batch(batch: DataFrame, epoch_id: int, state_root: str, out_root: str) -> None:
