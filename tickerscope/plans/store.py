@@ -21,8 +21,11 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
 def write_store(rows: DataFrame, root: str, mode: str = "append") -> int:
     """Write store rows; returns the number of rows written (counted during the write)."""
     obs = Observation("store_write")
-    counted = rows.select(*schemas.STORE_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
-    w = counted.hint("rebalance", "batch_id").write.partitionBy("batch_id")
+    # Observed after the rebalance, so the count is taken in the writing stage even when
+    # adaptive execution finds the input empty.
+    counted = rows.select(*schemas.STORE_COLUMNS).hint("rebalance", "batch_id").observe(
+        obs, F.count(F.lit(1)).alias("rows"))
+    w = counted.write.partitionBy("batch_id")
     if mode == "append":
         w = w.mode("append")
     elif mode == "overwrite_partitions":

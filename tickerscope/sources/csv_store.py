@@ -3,7 +3,7 @@
 Writing keeps text exact (no white-space trimming; quotes doubled per
 RFC 4180; multi-line values quoted) and timestamps with microseconds. A
 value that is NULL is written unquoted and empty, an empty string is
-written quoted, so both survive.
+written quoted (``""``, Spark's default), so both survive the round trip.
 
 Reading binds columns by header name, never by position: every file's
 header line is read first, files are grouped by header, each group is read
@@ -28,17 +28,23 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+# Spark reads a quoted empty field as ``emptyValue`` and then turns any value
+# equal to ``nullValue`` into NULL; reading quoted empties as this marker
+# keeps them apart from unquoted (NULL) ones until they are turned back into
+# empty strings.
+EMPTY_MARKER = "\u0000empty\u0000"
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARKER}
 
 
 def write_snapshots_csv(rows: DataFrame, root: str) -> int:
     """Write one ``batch_id=<id>`` folder per snapshot; returns rows written."""
     obs = Observation("csv_write")
-    counted = rows.select(*schemas.STORE_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
-    (counted.hint("rebalance", "batch_id").write.mode("overwrite").options(**CSV_OPTIONS)
+    counted = rows.select(*schemas.STORE_COLUMNS).hint("rebalance", "batch_id").observe(
+        obs, F.count(F.lit(1)).alias("rows"))
+    (counted.write.mode("overwrite").options(**CSV_OPTIONS)
      .partitionBy("batch_id").csv(root))
     return int(obs.get["rows"])
 
@@ -75,11 +81,11 @@ def read_snapshots_csv(spark: SparkSession, root: str) -> DataFrame:
     types = dict(schemas.STORE_FIELDS)
     parts = []
     for files in groups.values():
-        df = spark.read.options(**CSV_OPTIONS).option("basePath", root).csv(files)
+        df = spark.read.options(**READ_OPTIONS).option("basePath", root).csv(files)
         cols = []
         for name in schemas.STORE_COLUMNS:
             if name in df.columns:
-                c = F.col(name)
+                c = F.when(F.col(name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(name))
                 if name == "timestamp_ingestion":
                     c = F.try_to_timestamp(c, F.lit(CSV_OPTIONS["timestampFormat"]))
                 cols.append(c.cast(types[name]).alias(name))
