@@ -54,19 +54,18 @@ def symbol_price_range(spark: SparkSession, sf_dir: str) -> DataFrame:
 def symbol_case_conflicts_frame(tickers: DataFrame) -> DataFrame:
     """Pairs stored under several spellings differing only in case or white space.
 
-    First reduced to distinct ``(normalized, spelling, batch_id)`` with row
-    counts, so the spelling list per pair is built from a handful of rows.
+    The distinct-snapshot count makes Spark aggregate ``(normalized,
+    batch_id)`` partially first, so the spelling set per pair is built from
+    a handful of rows per task.
     """
     rows = tickers.where(F.col("symbol").isNotNull()).select(
         normalized_symbol(F.col("symbol")).alias("normalized"), "symbol", "batch_id")
-    per = rows.groupBy("normalized", "symbol", "batch_id").agg(F.count(F.lit(1)).alias("n"))
-    out = per.groupBy("normalized").agg(
+    out = rows.groupBy("normalized").agg(
         F.array_sort(F.collect_set("symbol")).alias("variants"),
-        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.count_distinct("batch_id").alias("snapshots"),
     )
-    return out.where(F.size("variants") >= 2).select("normalized", "variants", F.col("rows").cast("bigint"),
-                                                     "snapshots")
+    return out.where(F.size("variants") >= 2)
 
 
 def symbol_case_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:

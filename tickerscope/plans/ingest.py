@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerscope import schemas
-from tickerscope.functions.timefmt import utc_date_text
+from tickerscope.functions.timefmt import snapshot_id_text, utc_date_text
 from tickerscope.plans.kpi_job import run_kpi_job
 from tickerscope.plans.store import read_store, write_store
 from tickerscope.sources import fs, tables
@@ -36,10 +36,14 @@ class NothingAccepted(RuntimeError):
 
 
 def stamped_rows(payloads: DataFrame) -> DataFrame:
-    """Store rows of the accepted payloads, stamped with their fetch time."""
+    """Store rows of the accepted payloads, stamped with their fetch time.
+
+    A payload without a snapshot id gets one from its fetch time.
+    """
     rows = decode_payloads(payloads)
+    batch_id = F.coalesce(F.col("batch_id"), snapshot_id_text(F.col("fetched_at")))
     return rows.select(
-        "batch_id", *schemas.TICKER_NAMES, F.col("fetched_at").alias("timestamp_ingestion"),
+        batch_id.alias("batch_id"), *schemas.TICKER_NAMES, F.col("fetched_at").alias("timestamp_ingestion"),
         utc_date_text(F.col("fetched_at")).alias("batch_date"), F.lit(None).cast("string").alias("source"),
     )
 

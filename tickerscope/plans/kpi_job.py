@@ -19,15 +19,25 @@ from tickerscope.operators.kpis import kpi_history_frame, snapshot_kpis
 from tickerscope.operators.rankings import rank_by_volume, ranking_history_frame
 from tickerscope.operators.snapshots import newest_snapshot
 from tickerscope.plans import publish
+from tickerscope.plans.store import read_store, store_snapshot_ids
 from tickerscope.sources import tables
 from tickerscope.workspace import run_folder
 
 
 def run_kpi_job(tickers: DataFrame, out_root: str, created_at: str | None = None, exclude_replays: bool = False,
-                mode: str = "overwrite", fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Publish the newest snapshot's stats and rankings; return its stats row."""
+                mode: str = "overwrite", fmt: str = "parquet", options: dict | None = None,
+                newest: str | None = None) -> DataFrame:
+    """Publish the newest snapshot's stats and rankings; return its stats row.
+
+    ``newest`` may name the snapshot when the caller already knows it (for
+    a partitioned store, from its folder names); otherwise it is the
+    greatest ``batch_id`` of ``tickers``.
+    """
     spark = tickers.sparkSession
-    newest, rows = newest_snapshot(tickers, exclude_replays)
+    if newest is None:
+        newest, rows = newest_snapshot(tickers, exclude_replays)
+    else:
+        rows = tickers.where(F.col("batch_id") == F.lit(newest))
     kpis = snapshot_kpis(rows).select(F.lit(newest).alias("batch_id"), "*")
     # At most 2 x 20 rows: kept for the two ranking writes.
     rankings = rank_by_volume(rows).persist(StorageLevel.MEMORY_AND_DISK)
@@ -85,8 +95,11 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--format", default="parquet")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("tickerscope-kpi-job").getOrCreate()
-    store = spark.read.schema(tables.schemas.TICKERS).parquet(args.store)
-    run_kpi_job(store, args.out, args.created_at, args.exclude_replays, args.mode, args.format).show(truncate=False)
+    ids = [i for i in store_snapshot_ids(spark, args.store) if not (args.exclude_replays and i.endswith("_test"))]
+    if not ids:
+        raise FileNotFoundError(f"no snapshot in {args.store}")
+    run_kpi_job(read_store(spark, args.store), args.out, args.created_at, args.exclude_replays, args.mode,
+                args.format, newest=max(ids)).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerscope import schemas
+from tickerscope.sources import fs
+
+PARTITION_PREFIX = "batch_id="
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +37,23 @@ def write_store(rows: DataFrame, root: str, mode: str = "append") -> int:
         raise ValueError(f"unknown store write mode {mode!r}")
     w.parquet(root)
     return int(obs.get["rows"])
+
+
+def store_snapshot_ids(spark: SparkSession, root: str) -> list[str]:
+    """Snapshot ids of a store from its ``batch_id=<id>`` folders (names only, no data read).
+
+    Folders without data files (a write that died) are left out.
+    """
+    ids = []
+    for e in fs.list_dir(spark, root):
+        if e.is_dir and e.name.startswith(PARTITION_PREFIX):
+            if any(not c.is_dir and not c.name.startswith(("_", ".")) for c in fs.list_dir(spark, e.path)):
+                ids.append(unescape_partition_value(e.name[len(PARTITION_PREFIX):]))
+    return ids
+
+
+def unescape_partition_value(text: str) -> str:
+    """Undo the %XX escaping Spark applies to partition folder names."""
+    from urllib.parse import unquote
+
+    return unquote(text)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerscope import schemas
-from tickerscope.operators.quality import ticker_validate_frame, ticker_violations
+from tickerscope.operators.quality import ticker_violations
 from tickerscope.plans.store import read_store, write_store
 from tickerscope.sources import tables
 from tickerscope.workspace import run_folder
@@ -40,10 +42,19 @@ def history_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_ticker_validate(tickers: DataFrame, quarantine_root: str) -> DataFrame:
-    """Write violating rows with their rule names; return violations per snapshot and rule."""
-    bad = ticker_violations(tickers)
-    bad.hint("rebalance", "batch_id").write.mode("append").partitionBy("batch_id").parquet(quarantine_root)
-    return ticker_validate_frame(tickers)
+    """Write violating rows with their rule names; return violations per snapshot and rule.
+
+    The history is scanned once, for the quarantine; the counts are then
+    taken from the quarantine written by this run, which holds only the
+    violating rows.
+    """
+    spark = tickers.sparkSession
+    run = uuid.uuid4().hex
+    bad = ticker_violations(tickers).withColumn("run_id", F.lit(run))
+    bad.hint("rebalance", "batch_id").write.mode("append").partitionBy("run_id", "batch_id").parquet(quarantine_root)
+    mine = spark.read.parquet(f"{quarantine_root.rstrip('/')}/run_id={run}")
+    return mine.select("batch_id", F.explode("rules").alias("rule")).groupBy("batch_id", "rule").agg(
+        F.count(F.lit(1)).alias("violations"))
 
 
 def ticker_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
