@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerscope.functions.numbers import read_decimal
-from tickerscope.functions.timefmt import id_date_text, utc_text
+from tickerscope.functions.numbers import duckdb_read_decimal, read_decimal
+from tickerscope.functions.timefmt import duckdb_utc_text, id_date_text, utc_text
 from tickerscope.operators.snapshots import live_only, newest_snapshot
 from tickerscope.sources import tables
 
@@ -68,11 +68,6 @@ def kpi_history_frame(tickers: DataFrame, exclude_replays: bool = False) -> Data
     return kpis_by_snapshot(tickers)
 
 
-def kpi_history_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stats table after one KPI run per stored snapshot."""
-    return kpi_history_frame(tables.tickers(spark, sf_dir))
-
-
 def daily_kpis_frame(tickers: DataFrame) -> DataFrame:
     """KPIs of the last snapshot (greatest ``batch_id``) of each UTC day.
 
@@ -114,9 +109,6 @@ def kpi_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, over views named like the tables) stating what the
 # KPI queries return; the tests compare the Spark results with it.
 def _kpi_select(src: str) -> str:
-    from tickerscope.functions.numbers import duckdb_read_decimal
-    from tickerscope.functions.timefmt import duckdb_utc_text
-
     return f"""
     SELECT batch_id,
            count(DISTINCT symbol) AS count_cryptos,

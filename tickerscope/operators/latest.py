@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerscope import schemas
-from tickerscope.functions.numbers import is_finite, read_decimal
+from tickerscope.functions.numbers import duckdb_read_decimal, is_finite, read_decimal
 from tickerscope.operators.snapshots import live_only
 from tickerscope.sources import tables
 
@@ -95,8 +95,6 @@ SNAPSHOT_SYMBOL_LATEST_SQL = _newest_sql(["batch_id", "symbol"], ["closeTime", "
 
 
 def _price_moves_sql() -> str:
-    from tickerscope.functions.numbers import duckdb_read_decimal
-
     return f"""
     WITH per AS (
       SELECT symbol, batch_id, {duckdb_read_decimal('lastPrice')} AS price FROM (

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerscope.functions.numbers import is_finite, read_decimal
+from tickerscope.functions.numbers import duckdb_read_decimal, is_finite, read_decimal
 from tickerscope.operators.snapshots import newest_snapshot
 from tickerscope.sources import tables
 
@@ -43,6 +43,14 @@ def _order(direction: Column) -> list[Column]:
     ]
 
 
+def rank_rows(rows: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Rank rows that already carry ``direction``, price and volume, keeping ``rank <= k``."""
+    w = Window.partitionBy("batch_id", "direction").orderBy(*_order(F.col("direction")))
+    ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("batch_id", "direction", F.col("rank").cast("bigint").alias("rank"),
+                         "symbol", "lastPrice", "quoteVolume")
+
+
 def rank_by_volume(df: DataFrame, k: int = TOP_K, directions=DIRECTIONS) -> DataFrame:
     """``batch_id, direction, rank, symbol, lastPrice, quoteVolume`` per snapshot.
 
@@ -50,10 +58,7 @@ def rank_by_volume(df: DataFrame, k: int = TOP_K, directions=DIRECTIONS) -> Data
     direction and ranked within ``(batch_id, direction)``.
     """
     rows = rankable(df).withColumn("direction", F.explode(F.array(*[F.lit(d) for d in directions])))
-    w = Window.partitionBy("batch_id", "direction").orderBy(*_order(F.col("direction")))
-    ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("batch_id", "direction", F.col("rank").cast("bigint").alias("rank"),
-                         "symbol", "lastPrice", "quoteVolume")
+    return rank_rows(rows, k)
 
 
 def newest_rankings(tickers: DataFrame, k: int = TOP_K, exclude_replays: bool = False) -> DataFrame:
@@ -160,8 +165,6 @@ def ranking_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the ranking queries.
 def _ranked_sql(src: str, directions=("asc", "desc")) -> str:
-    from tickerscope.functions.numbers import duckdb_read_decimal
-
     parts = []
     for d in directions:
         vol = "quoteVolume ASC" if d == "asc" else "quoteVolume DESC"
@@ -185,8 +188,6 @@ BOTTOM_BY_VOLUME_SQL = f"SELECT batch_id, rank, symbol, lastPrice, quoteVolume F
 
 
 def _movers_sql() -> str:
-    from tickerscope.functions.numbers import duckdb_read_decimal
-
     return f"""
     WITH r AS (SELECT * FROM (SELECT batch_id, symbol, lastPrice, {duckdb_read_decimal('priceChangePercent')} AS pct
                               FROM {_NEWEST}) WHERE isfinite(pct))
@@ -204,8 +205,6 @@ TOP_MOVERS_SQL = _movers_sql()
 
 
 def _concentration_sql() -> str:
-    from tickerscope.functions.numbers import duckdb_read_decimal
-
     return f"""
     WITH r AS (SELECT * FROM (SELECT batch_id, {duckdb_read_decimal('lastPrice')} AS p,
                                      {duckdb_read_decimal('quoteVolume')} AS v FROM tickers)

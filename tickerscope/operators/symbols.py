@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.functions.numbers import read_decimal, strip_ws
+from tickerscope.functions.numbers import duckdb_read_decimal, read_decimal, strip_ws
 from tickerscope.operators.snapshots import live_only
 from tickerscope.sources import tables
 
@@ -124,8 +124,6 @@ def approx_price_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the per-pair queries.
 def _sql():
-    from tickerscope.functions.numbers import duckdb_read_decimal
-
     live = "(SELECT * FROM tickers WHERE batch_id NOT LIKE '%\\_test' ESCAPE '\\')"
     norm = "upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'))"
     presence = f"""

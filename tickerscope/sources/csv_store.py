@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerscope import schemas
-from tickerscope.sources import fs
+from tickerscope.sources import fs, tables
+from tickerscope.workspace import run_folder
 
 CSV_OPTIONS = {
     "header": "true",
@@ -107,8 +108,6 @@ def roundtrip(rows: DataFrame, root: str) -> tuple[DataFrame, int]:
 
 
 def snapshot_csv_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from tickerscope.sources import tables
-    from tickerscope.workspace import run_folder
-
+    """Write the stored history as CSV snapshot folders under a fresh run folder and read it back."""
     back, _ = roundtrip(tables.tickers(spark, sf_dir), f"{run_folder(spark, 'snapshot_csv_roundtrip')}/csv")
     return back

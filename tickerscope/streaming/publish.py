@@ -20,14 +20,14 @@ per micro-batch, plus 40 ranking candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerscope import schemas
 from tickerscope.functions.numbers import read_decimal
 from tickerscope.functions.timefmt import utc_text
-from tickerscope.operators.rankings import TOP_K, rank_by_volume
+from tickerscope.operators.rankings import rank_by_volume, rank_rows
 from tickerscope.plans import publish
 from tickerscope.streaming.common import AVAILABLE_NOW, start, stream_table
 from tickerscope.workspace import run_folder
@@ -86,23 +86,11 @@ def publish_micro_batch(batch: DataFrame, epoch_id: int, state_root: str, out_ro
     mine = F.col("batch_id").isin(touched)
     partials = spark.read.schema(PARTIALS).parquet(f"{state_root}/partials").where(mine)
     candidates = spark.read.schema(CANDIDATES).parquet(f"{state_root}/candidates").where(mine).drop("epoch", "rank")
-    rankings = rank_by_volume_candidates(candidates)
+    rankings = rank_rows(candidates)
     publish.publish_rankings(rankings, out_root)
     publish.publish_stats(publish.stats_frame(kpis_from_partials(partials)), out_root)
 
 
-def rank_by_volume_candidates(candidates: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Re-rank stored candidates (already-read prices and volumes) per snapshot and direction."""
-    vol = F.col("quoteVolume")
-    d = F.col("direction")
-    w = Window.partitionBy("batch_id", "direction").orderBy(
-        F.when(d == "asc", vol).asc_nulls_last(), F.when(d == "desc", vol).desc_nulls_last(),
-        F.col("symbol").asc_nulls_last(), F.col("lastPrice").asc())
-    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("batch_id", "direction", F.col("rank").cast("bigint").alias("rank"), "symbol",
-                         "lastPrice", "quoteVolume")
-
-
 def run_publish_stream(rows: DataFrame, state_root: str, out_root: str, checkpoint: str,
                        trigger: str = AVAILABLE_NOW):
     """Keep stats, top_asc and top_desc under ``out_root`` published from a stream of store rows."""
