@@ -60,3 +60,51 @@ def test_trim_tail_and_status(spark):
     assert got == [(c[1], c[2]) for c in cases]
     nulls = spark.createDataFrame([(None, 200), ("[1]", 503)], "b string, s int")
     assert [r[0] for r in nulls.select(body_status(F.col("s"), F.col("b"))).collect()] == ["missing", "http_error"]
+
+
+def _reference_read(text):
+    """The reading rule written directly: trimmed decimal, NaN or Infinity in any case."""
+    import math
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\x0b\f\r")
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(t)
+    low = t.lower()
+    if low in ("nan", "+nan", "-nan"):
+        return math.nan
+    if low in ("infinity", "+infinity"):
+        return math.inf
+    if low == "-infinity":
+        return -math.inf
+    return None
+
+
+def test_read_decimal_matches_the_rule_on_random_text(spark):
+    import math
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from tickerscope.functions.numbers import read_decimal
+
+    alphabet = "0123456789.+-eE \tdfxpnaNIity_"
+    texts = st.lists(st.text(alphabet=alphabet, max_size=8), min_size=50, max_size=50)
+
+    @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        got = {r["t"]: r["x"] for r in df.select("t", read_decimal("t").alias("x")).collect()}
+        for t in batch:
+            want, have = _reference_read(t), got[t]
+            if want is None or have is None:
+                assert want is None and have is None, (t, want, have)
+            elif math.isnan(want):
+                assert math.isnan(have), t
+            else:
+                assert have == want, (t, want, have)
+
+    check()

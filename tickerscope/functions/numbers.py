@@ -14,27 +14,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expressions for the accepted number shapes.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_PATTERN = r"^(?i)[+-]?nan$"
-INFINITY_PATTERN = r"^(?i)[+]?infinity$"
-NEG_INFINITY_PATTERN = r"^(?i)-infinity$"
+# Surrounding white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+# The characters a decimal number (sign, fraction, exponent) is made of.
+DECIMAL_CHARS = "0123456789.+-eE"
 
 
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def read_decimal(c: Column | str) -> Column:
-    """Text as a double: decimal numbers, NaN and Infinity; NULL otherwise."""
+    """Text as a double: decimal numbers, NaN and Infinity; NULL otherwise.
+
+    Text made only of digits, '.', signs and 'e' goes to the numeric cast,
+    which accepts exactly the well-formed decimals among such strings;
+    everything else is either a special value or NULL. Casting is
+    ``try_cast``, so nothing raises under ANSI mode.
+    """
     t = strip_ws(c)
+    low = F.lower(t)
     return (
-        F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-        .when(t.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(t.rlike(INFINITY_PATTERN), F.lit(float("inf")))
-        .when(t.rlike(NEG_INFINITY_PATTERN), F.lit(float("-inf")))
+        F.when(F.translate(t, DECIMAL_CHARS, "") == "", t.try_cast("double"))
+        .when(low.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
+        .when(low.isin("infinity", "+infinity"), F.lit(float("inf")))
+        .when(low == "-infinity", F.lit(float("-inf")))
     )
 
 

@@ -21,9 +21,9 @@ from tickerscope.sources import tables
 from tickerscope.workspace import run_folder
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = versioned.committed_versions(spark, root)
-    return versioned.read_version(spark, root, versions[-1], schemas.TICKERS) if versions else None
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current-state table (empty before the first merge)."""
+    return versioned.read_latest(spark, root, schemas.TICKERS)
 
 
 def merge_current(updates: DataFrame, root: str, version: int | None = None) -> DataFrame:

@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    f, p = _fs(spark, path)
+    return bool(f.exists(p) and f.getFileStatus(p).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     """Entries directly under ``path``; empty when it does not exist."""
     fs, p = _fs(spark, path)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickerscope import schemas
+from tickerscope.sources import fs
 
 AVAILABLE_NOW = "available_now"
 
@@ -29,7 +30,14 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, glob: str |
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table file ``<folder>/<name>.parquet`` (and later files of that name) as a stream."""
+    """The table ``<folder>/<name>.parquet`` as a stream.
+
+    A folder of that name is streamed file by file; a single file of that
+    name is picked out of ``folder`` with a file-name filter.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if fs.is_dir(spark, path):
+        return stream_files(spark, path, schemas.TABLES[name], max_files_per_trigger=max_files_per_trigger)
     return stream_files(spark, folder, schemas.TABLES[name], glob=f"{name}.parquet",
                         max_files_per_trigger=max_files_per_trigger)
 

@@ -20,6 +20,7 @@ per micro-batch, plus 40 ranking candidates.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from tickerscope import schemas
 from tickerscope.functions.numbers import read_decimal
 from tickerscope.functions.timefmt import utc_text
-from tickerscope.operators.rankings import rank_by_volume, rank_rows
+from tickerscope.operators.rankings import DIRECTIONS, rank_rows
 from tickerscope.plans import publish
 from tickerscope.streaming.common import AVAILABLE_NOW, start, stream_table
 from tickerscope.workspace import run_folder
@@ -48,15 +49,28 @@ CANDIDATES = T.StructType([
 ])
 
 
-def partial_kpis(rows: DataFrame) -> DataFrame:
-    p = read_decimal("lastPrice")
+def parsed_rows(rows: DataFrame) -> DataFrame:
+    """The columns publishing needs, with price and volume read once."""
+    return rows.select("batch_id", "symbol", read_decimal("lastPrice").alias("price"),
+                       read_decimal("quoteVolume").alias("volume"), "timestamp_ingestion")
+
+
+def partial_kpis(parsed: DataFrame) -> DataFrame:
+    p = F.col("price")
     priced = F.when(p != 0, p)
-    return rows.groupBy("batch_id", "symbol").agg(
+    return parsed.groupBy("batch_id", "symbol").agg(
         F.count(F.lit(1)).alias("n"), F.min(priced).alias("min_priced"), F.max(p).alias("max_price"),
         F.sum(priced).alias("sum_priced"), F.count(priced).alias("n_priced"),
         F.max("timestamp_ingestion").alias("max_ts"))
 
 
+def ranking_candidates(parsed: DataFrame) -> DataFrame:
+    rows = parsed.where((F.col("price") != 0) & F.col("volume").isNotNull()).select(
+        "batch_id", "symbol", F.col("price").alias("lastPrice"), F.col("volume").alias("quoteVolume"),
+        F.explode(F.array(*[F.lit(d) for d in DIRECTIONS])).alias("direction"))
+    return rank_rows(rows)
+
+
 def kpis_from_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("batch_id").agg(
         F.count_distinct("symbol").alias("count_cryptos"),
@@ -74,20 +88,27 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 
 
 def publish_micro_batch(batch: DataFrame, epoch_id: int, state_root: str, out_root: str) -> None:
-    """Fold one micro-batch of store rows into the published tables."""
+    """Fold one micro-batch of store rows into the published tables.
+
+    The micro-batch is read and parsed once and kept for the two
+    contribution writes (its size is bounded by the stream's trigger
+    limits).
+    """
     spark = batch.sparkSession
-    batch = batch.select(*schemas.STORE_COLUMNS)
-    touched = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
-    if not touched:
-        return
-    _write_epoch(partial_kpis(batch), f"{state_root}/partials", epoch_id)
-    _write_epoch(rank_by_volume(batch), f"{state_root}/candidates", epoch_id)
+    parsed = parsed_rows(batch.select(*schemas.STORE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [r["batch_id"] for r in parsed.select("batch_id").distinct().collect()]
+        if not touched:
+            return
+        _write_epoch(partial_kpis(parsed), f"{state_root}/partials", epoch_id)
+        _write_epoch(ranking_candidates(parsed), f"{state_root}/candidates", epoch_id)
+    finally:
+        parsed.unpersist()
 
     mine = F.col("batch_id").isin(touched)
     partials = spark.read.schema(PARTIALS).parquet(f"{state_root}/partials").where(mine)
     candidates = spark.read.schema(CANDIDATES).parquet(f"{state_root}/candidates").where(mine).drop("epoch", "rank")
-    rankings = rank_rows(candidates)
-    publish.publish_rankings(rankings, out_root)
+    publish.publish_rankings(rank_rows(candidates), out_root)
     publish.publish_stats(publish.stats_frame(kpis_from_partials(partials)), out_root)
 
 
