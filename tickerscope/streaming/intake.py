@@ -53,7 +53,15 @@ def _log_and_archive(batch: DataFrame, epoch_id: int, log_root: str, archive_roo
 
 
 def run_ingest_once(dumps: DataFrame, root: str, tag: str = DEFAULT_TAG, trigger: str = AVAILABLE_NOW) -> list:
-    """Ingest stream ``dumps`` into ``root``/store, logging and archiving each version."""
+    """Ingest stream ``dumps`` into ``root``/store, logging and archiving each version.
+
+    The store stage drains its input before the log-and-archive stage
+    starts, so a version is archived only after its rows are committed.
+    This holds for ``available_now`` runs (a scheduler calls this
+    periodically); with a processing-time trigger both stages run side
+    by side and archiving may come before the store commit of the same
+    version.
+    """
     rows = replay_rows(dumps, tag)
     store_q = start(rows.writeStream.format("parquet").partitionBy("batch_id").option("path", f"{root}/store"),
                     f"{root}/checkpoints/store", trigger)

@@ -18,6 +18,8 @@ trigger both stay up and the second follows the first.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +61,24 @@ def incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = run_folder(spark, "incremental_refresh")
     run_incremental_refresh(stream_table(spark, sf_dir, "payloads"), root)
     return publish.stats_as_kpis(publish.read_stats(spark, f"{root}/published")).drop("created_at")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Entry point: run the refresh once over new responses, or keep it running."""
+    ap = argparse.ArgumentParser(description="Store fetch responses and keep per-snapshot KPIs published.")
+    ap.add_argument("--payloads", required=True, help="folder where parquet files of fetch responses land")
+    ap.add_argument("--root", required=True, help="folder for store, quarantine, published tables, checkpoints")
+    ap.add_argument("--trigger", default=AVAILABLE_NOW, help="'available_now' or an interval such as '1 hour'")
+    ap.add_argument("--max-files-per-trigger", type=int, default=None)
+    args = ap.parse_args(argv)
+    spark = SparkSession.builder.appName("tickerscope-incremental-refresh").getOrCreate()
+    payloads = stream_files(spark, args.payloads, schemas.PAYLOADS, max_files_per_trigger=args.max_files_per_trigger)
+    queries = run_incremental_refresh(payloads, args.root, args.trigger)
+    if args.trigger != AVAILABLE_NOW:
+        spark.streams.awaitAnyTermination()
+    for q in queries:
+        q.stop()
+
+
+if __name__ == "__main__":
+    main()
