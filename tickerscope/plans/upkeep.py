@@ -35,9 +35,12 @@ def deduplicate_store(spark: SparkSession, store_root: str, staging_root: str) -
 
 
 def history_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The history without exact repeated rows, written as a store partitioned by ``batch_id``."""
+    """The history without exact repeated rows, written as a new store partitioned by ``batch_id``.
+
+    An existing store is cleaned in place with :func:`deduplicate_store`.
+    """
     root = f"{run_folder(spark, 'history_dedup')}/store"
-    write_store(tables.tickers(spark, sf_dir).dropDuplicates(), root, mode="overwrite_partitions")
+    write_store(tables.tickers(spark, sf_dir).dropDuplicates(), root, mode="append")
     return read_store(spark, root)
 
 

@@ -54,25 +54,26 @@ def replace_snapshots(rows: DataFrame, root: str, schema: StructType, mode: str
     """Write a new version holding ``rows`` plus the earlier rows of other snapshots.
 
     ``overwrite`` drops earlier rows of every ``batch_id`` present in
-    ``rows``; ``append`` keeps them. ``rows`` is staged once under the
-    table folder, so its lineage runs a single time. Returns the version.
+    ``rows``; ``append`` keeps them. When an earlier version exists,
+    ``rows`` is staged once under the table folder, so its lineage runs a
+    single time. Returns the version written.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     spark = rows.sparkSession
+    versions = committed_versions(spark, root)
+    if not versions:
+        write_version(rows.select(*schema.fieldNames()), root, 1, fmt, options)
+        return 1
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     rows.select(*schema.fieldNames()).write.format(fmt).options(**(options or {})).save(staging)
     try:
         new = spark.read.format(fmt).schema(schema).load(staging)
-        versions = committed_versions(spark, root)
-        out = new
-        if versions:
-            old = read_version(spark, root, versions[-1], schema, fmt)
-            if mode == "overwrite":
-                old = old.join(new.select("batch_id").distinct(), "batch_id", "left_anti")
-            out = old.select(*schema.fieldNames()).unionByName(new)
-        version = (versions[-1] + 1) if versions else 1
-        write_version(out, root, version, fmt, options)
+        old = read_version(spark, root, versions[-1], schema, fmt)
+        if mode == "overwrite":
+            old = old.join(new.select("batch_id").distinct(), "batch_id", "left_anti")
+        version = versions[-1] + 1
+        write_version(old.select(*schema.fieldNames()).unionByName(new), root, version, fmt, options)
     finally:
         fs.delete(spark, staging)
     return version

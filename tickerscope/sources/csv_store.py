@@ -13,6 +13,8 @@ an extra or a missing column still load (missing columns as NULL).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,7 @@ CSV_OPTIONS = {
 # empty strings.
 EMPTY_MARKER = "\u0000empty\u0000"
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARKER}
+HEADER_READERS = 16
 
 
 def write_snapshots_csv(rows: DataFrame, root: str) -> int:
@@ -51,15 +54,17 @@ def write_snapshots_csv(rows: DataFrame, root: str) -> int:
 
 
 def _data_files(spark: SparkSession, root: str) -> list[str]:
-    out = []
-    for e in fs.list_dir(spark, root):
-        if e.name.startswith(("_", ".")):
-            continue
-        if e.is_dir:
-            out.extend(_data_files(spark, e.path))
-        elif e.size_bytes > 0:
-            out.append(e.path)
-    return out
+    """Data files under ``root``, listed by Spark's parallel file index (no content is read)."""
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+              .where(F.col("length") > 0).select("path"))
+    base = root.rstrip("/").split(":", 1)[-1]
+
+    def hidden(path: str) -> bool:
+        rel = path.split(":", 1)[-1]
+        rel = rel[rel.find(base) + len(base):] if base in rel else rel
+        return any(part.startswith(("_", ".")) for part in rel.split("/") if part)
+
+    return [p for p in (r["path"] for r in listed.collect()) if not hidden(p)]
 
 
 def _header(spark: SparkSession, path: str) -> str:
@@ -77,8 +82,11 @@ def _header(spark: SparkSession, path: str) -> str:
 def read_snapshots_csv(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every snapshot folder under ``root``, columns bound by header name."""
     groups: dict[str, list[str]] = {}
-    for path in _data_files(spark, root):
-        groups.setdefault(_header(spark, path), []).append(path)
+    files = _data_files(spark, root)
+    # Header lines are read concurrently; each read fetches only the first line of one file.
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        for path, header in zip(files, pool.map(lambda f: _header(spark, f), files)):
+            groups.setdefault(header, []).append(path)
     types = dict(schemas.STORE_FIELDS)
     parts = []
     for files in groups.values():
