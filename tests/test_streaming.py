@@ -88,3 +88,48 @@ def test_ingest_once_logs_each_version_once(spark, scratch):
     assert_same_rows(rows_of(read_log(spark, root)), rows_of(version_log(dumps)))
     ingested = version_log(dumps).where(F.col("status") == "ingested").agg(F.sum("rows")).first()[0]
     assert spark.read.schema(schemas.TICKERS).parquet(f"{root}/store").count() == ingested
+
+
+def test_ingest_once_from_a_real_landing_folder(spark, scratch):
+    from tickerscope.sources.payloads import read_dump_folder
+    from tickerscope.streaming.intake import stream_landing_folder
+
+    landing, archive, root = (os.path.join(scratch, n) for n in ("landing", "archive", "job"))
+    os.makedirs(landing)
+    # Made-up dump files: a usable one with a trailing '%', an empty array, a cut-off file.
+    files = {
+        "response_20260301_100000_aa.json": '[\n {"symbol":"AAAUSDT","lastPrice":"1.5","count":3},\n'
+                                            ' {"symbol":"BBBUSDT","lastPrice":"2.5"}\n]\n%\n',
+        "response_20260302_100000_bb.json": "[]\n",
+        "response_20260303_100000_cc.json": '[{"symbol":"CCC',
+    }
+    for name, text in files.items():
+        with open(os.path.join(landing, name), "w") as f:
+            f.write(text)
+    batch = read_dump_folder(spark, landing)
+    assert batch.count() == 3
+    run_ingest_once(stream_landing_folder(spark, landing, max_files_per_trigger=1), root, archive_dir=archive)
+    log = {r["file_path"].rsplit("/", 1)[-1]: (r["batch_id"], r["status"], r["rows"])
+           for r in read_log(spark, root).collect()}
+    assert log == {
+        "response_20260301_100000_aa.json": ("20260301_100000_test", "ingested", 2),
+        "response_20260302_100000_bb.json": ("20260302_100000_test", "empty", 0),
+        "response_20260303_100000_cc.json": ("20260303_100000_test", "not_array", 0),
+    }
+    assert sorted(os.listdir(archive)) == ["response_20260301_100000_aa.json"]
+    assert sorted(os.listdir(landing)) == ["response_20260302_100000_bb.json", "response_20260303_100000_cc.json"]
+    stored = spark.read.schema(schemas.TICKERS).parquet(f"{root}/store").collect()
+    assert sorted(r["symbol"] for r in stored) == ["AAAUSDT", "BBBUSDT"]
+    # A restart with nothing new logs nothing twice.
+    run_ingest_once(stream_landing_folder(spark, landing), root, archive_dir=archive)
+    assert read_log(spark, root).count() == 3
+
+
+def test_dump_folder_read_fails_on_missing_path(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tickerscope.sources.payloads import read_dump_folder
+
+    with pytest.raises(AnalysisException):
+        read_dump_folder(spark, os.path.join(scratch, "no-such-folder")).count()

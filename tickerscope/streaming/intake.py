@@ -8,10 +8,11 @@ versions in the archive; both are keyed by micro-batch id, so a retried
 micro-batch rewrites its own partitions. The checkpoints hold the
 progress, so a restart never logs or ingests a version twice.
 
-Real landing folders can also be archived by Spark itself:
-``stream_landing_folder(..., archive_dir=...)`` uses the file source's
-``cleanSource=archive``, which moves a file only after the micro-batch
-that read it has committed.
+Real landing folders are read with :func:`stream_landing_folder`; their
+ingested files are moved to an archive folder by the log stage, which
+runs after the store stage has committed them. (Spark's own
+``cleanSource=archive`` would move a file as soon as the first of the two
+stages had read it, before the second could.)
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import types as T
 
 from tickerscope.functions.payload import trim_tail
 from tickerscope.functions.timefmt import utc_date_text
-from tickerscope.plans.ingest import DEFAULT_TAG
+from tickerscope.plans.ingest import DEFAULT_TAG, archive_files
+from tickerscope.sources import fs
 from tickerscope.sources.payloads import dump_batch_id, dump_status, replay_rows
 from tickerscope.streaming.common import AVAILABLE_NOW, start, stream_table
 from tickerscope.workspace import run_folder
@@ -42,17 +44,24 @@ def version_log(dumps: DataFrame) -> DataFrame:
                         status.alias("status"), rows.cast("bigint").alias("rows"))
 
 
-def _log_and_archive(batch: DataFrame, epoch_id: int, log_root: str, archive_root: str) -> None:
+def _log_and_archive(batch: DataFrame, epoch_id: int, log_root: str, archive_root: str,
+                     archive_dir: str | None) -> None:
+    spark = batch.sparkSession
     log = version_log(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
     log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(log_root)
-    ingested = batch.where(dump_status(F.col("content")) == "ingested").select(
-        "file_path", "modified_at", "size_bytes", "content", utc_date_text(F.col("modified_at")).alias("day"),
-        F.lit(epoch_id).cast("bigint").alias("epoch"))
-    (ingested.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
-     .parquet(archive_root))
+    ingested = batch.where(dump_status(F.col("content")) == "ingested")
+    if archive_dir:
+        # Real landing files: move each ingested file (paths of this micro-batch only).
+        paths = [r["file_path"] for r in ingested.select("file_path").distinct().collect()]
+        archive_files(spark, [p for p in paths if fs.exists(spark, p)], archive_dir)
+        return
+    (ingested.select("file_path", "modified_at", "size_bytes", "content",
+                     utc_date_text(F.col("modified_at")).alias("day"), F.lit(epoch_id).cast("bigint").alias("epoch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(archive_root))
 
 
-def run_ingest_once(dumps: DataFrame, root: str, tag: str = DEFAULT_TAG, trigger: str = AVAILABLE_NOW) -> list:
+def run_ingest_once(dumps: DataFrame, root: str, tag: str = DEFAULT_TAG, trigger: str = AVAILABLE_NOW,
+                    archive_dir: str | None = None) -> list:
     """Ingest stream ``dumps`` into ``root``/store, logging and archiving each version.
 
     The store stage drains its input before the log-and-archive stage
@@ -60,13 +69,15 @@ def run_ingest_once(dumps: DataFrame, root: str, tag: str = DEFAULT_TAG, trigger
     This holds for ``available_now`` runs (a scheduler calls this
     periodically); with a processing-time trigger both stages run side
     by side and archiving may come before the store commit of the same
-    version.
+    version. With ``archive_dir`` the ingested landing files themselves
+    are moved there; otherwise their content is kept in ``root``/archive.
     """
     rows = replay_rows(dumps, tag)
     store_q = start(rows.writeStream.format("parquet").partitionBy("batch_id").option("path", f"{root}/store"),
                     f"{root}/checkpoints/store", trigger)
     log_q = start(dumps.writeStream.foreachBatch(
-        lambda b, e: _log_and_archive(b, e, f"{root}/log", f"{root}/archive")), f"{root}/checkpoints/log", trigger)
+        lambda b, e: _log_and_archive(b, e, f"{root}/log", f"{root}/archive", archive_dir)),
+        f"{root}/checkpoints/log", trigger)
     return [store_q, log_q]
 
 
@@ -81,16 +92,13 @@ def ingest_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_log(spark, root)
 
 
-def stream_landing_folder(spark: SparkSession, landing: str, archive_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A real landing folder as a stream of ``file_path, modified_at, size_bytes, content``.
 
-    With ``archive_dir`` Spark moves each file there once the micro-batch
-    that read it has committed.
+    Each file is one record (``wholetext``). Pass ``archive_dir`` to
+    :func:`run_ingest_once` to move ingested files out of the folder.
     """
     r = spark.readStream.format("text").option("wholetext", True)
-    if archive_dir:
-        r = r.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = r.load(landing)
