@@ -99,16 +99,25 @@ def archive_files(spark: SparkSession, paths: list[str], archive_dir: str) -> li
     return moved
 
 
-def run_dump_replay(dumps: DataFrame, store_root: str, archive_root: str, tag: str = DEFAULT_TAG) -> int:
+def run_dump_replay(dumps: DataFrame, store_root: str, archive_root: str, tag: str = DEFAULT_TAG,
+                    archive_dir: str | None = None) -> int:
     """Replay the newest version of each dump file into the store; returns rows written.
 
     The store write overwrites only the ``_test`` partitions it produces,
     and the archive is written only after the rows are committed. Files
-    whose newest version is rejected are left out of both.
+    whose newest version is rejected are left out of both. With
+    ``archive_dir`` (dumps read from a real landing folder) the ingested
+    files themselves are moved there instead of being copied into the
+    archive table.
     """
+    spark = dumps.sparkSession
     newest = newest_dump_versions(dumps).withColumn("status", dump_status(F.col("content")))
     written = write_store(replay_rows(newest, tag), store_root, mode="overwrite_partitions")
-    archive_table(newest.where(F.col("status") == "ingested"), archive_root)
+    ingested = newest.where(F.col("status") == "ingested")
+    if archive_dir:
+        archive_files(spark, [r["file_path"] for r in ingested.select("file_path").collect()], archive_dir)
+    else:
+        archive_table(ingested, archive_root)
     return written
 
 

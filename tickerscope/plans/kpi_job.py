@@ -45,9 +45,12 @@ def run_kpi_job(tickers: DataFrame, out_root: str, created_at: str | None = None
         publish.publish_rankings(rankings, out_root, mode, fmt, options)
     finally:
         rankings.unpersist()
-    publish.publish_stats(publish.stats_frame(kpis, created_at), out_root, mode, fmt, options)
-    stats = publish.read_stats(spark, out_root, fmt).where(F.col("batch_id") == newest)
-    return publish.stats_as_kpis(stats)
+    stats = publish.stats_frame(kpis, created_at)
+    publish.publish_stats(stats, out_root, mode, fmt, options)
+    if fmt not in publish.FILE_FORMATS:
+        return publish.stats_as_kpis(stats)
+    published = publish.read_stats(spark, out_root, fmt).where(F.col("batch_id") == newest)
+    return publish.stats_as_kpis(published)
 
 
 def kpi_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,17 +56,34 @@ def stats_frame(kpis: DataFrame, created_at: str | None = None) -> DataFrame:
     )
 
 
+# Formats that write files into folders; any other format is a connector
+# (for example a document store's), which receives plain appends.
+FILE_FORMATS = {"parquet", "json", "csv", "orc", "avro", "text"}
+
+
+def _publish(rows: DataFrame, root: str, name: str, schema: T.StructType, mode: str, fmt: str,
+             options: dict | None) -> None:
+    if fmt in FILE_FORMATS:
+        versioned.replace_snapshots(rows, table_path(root, name), schema, mode, fmt, options)
+        return
+    if mode != "append":
+        raise ValueError(f"format {fmt!r} is written by its connector; only mode='append' is supported")
+    # ``root`` and the table name go to the connector as its options (e.g. database and collection).
+    opts = {"database": root, "collection": name, **(options or {})}
+    rows.select(*schema.fieldNames()).write.format(fmt).options(**opts).mode("append").save()
+
+
 def publish_rankings(rankings: DataFrame, root: str, mode: str = "overwrite", fmt: str = "parquet",
                      options: dict | None = None) -> None:
     """``asc`` rows to ``top_asc`` and ``desc`` rows to ``top_desc``."""
     for direction, name in (("asc", TOP_ASC), ("desc", TOP_DESC)):
         rows = rankings.where(F.col("direction") == direction)
-        versioned.replace_snapshots(rows, table_path(root, name), RANKING_SCHEMA, mode, fmt, options)
+        _publish(rows, root, name, RANKING_SCHEMA, mode, fmt, options)
 
 
 def publish_stats(stats: DataFrame, root: str, mode: str = "overwrite", fmt: str = "parquet",
                   options: dict | None = None) -> None:
-    versioned.replace_snapshots(stats, table_path(root, STATS), STATS_SCHEMA, mode, fmt, options)
+    _publish(stats, root, STATS, STATS_SCHEMA, mode, fmt, options)
 
 
 def read_stats(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
