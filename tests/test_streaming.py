@@ -133,3 +133,24 @@ def test_dump_folder_read_fails_on_missing_path(spark, scratch):
 
     with pytest.raises(AnalysisException):
         read_dump_folder(spark, os.path.join(scratch, "no-such-folder")).count()
+
+
+def test_retried_micro_batches_do_not_double_count(spark, scratch):
+    from tickerscope.plans.current_state import merge_current
+    from tickerscope.streaming.publish import publish_micro_batch
+
+    folder = data_dir("odd")
+    rows = tables.tickers(spark, folder)
+    first, second = rows.randomSplit([1.0, 1.0], seed=13)
+    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
+    publish_micro_batch(first, 0, state, out)
+    publish_micro_batch(second, 1, state, out)
+    # Micro-batch 1 is delivered again after a crash, as a restart does.
+    publish_micro_batch(second, 1, state, out)
+    stats = publish.stats_as_kpis(publish.read_stats(spark, out)).drop("created_at")
+    assert_same_rows(rows_of(stats), duck(kpis.KPI_HISTORY_SQL, folder))
+    current = os.path.join(scratch, "current")
+    merge_current(first, current, version=1)
+    merge_current(second, current, version=2)
+    merge_current(second, current, version=2)
+    assert_same_rows(rows_of(read_current(spark, current)), duck(latest.CURRENT_TICKERS_SQL, folder))
