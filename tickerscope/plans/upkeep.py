@@ -54,7 +54,7 @@ def run_ticker_validate(tickers: DataFrame, quarantine_root: str) -> DataFrame:
     spark = tickers.sparkSession
     run = uuid.uuid4().hex
     bad = ticker_violations(tickers).withColumn("run_id", F.lit(run))
-    bad.hint("rebalance", "batch_id").write.mode("append").partitionBy("run_id", "batch_id").parquet(quarantine_root)
+    bad.hint("rebalance").write.mode("append").partitionBy("run_id").parquet(quarantine_root)
     mine = spark.read.parquet(f"{quarantine_root.rstrip('/')}/run_id={run}")
     return mine.select("batch_id", F.explode("rules").alias("rule")).groupBy("batch_id", "rule").agg(
         F.count(F.lit(1)).alias("violations"))
