@@ -42,7 +42,7 @@ FRAMES = [
     kpis.kpis_by_snapshot, rankings.rank_by_volume, latest.current_tickers_frame,
     latest.snapshot_symbol_latest_frame, latest.price_moves_frame, symbols.symbol_case_conflicts_frame,
     symbols.approx_price_quantiles_frame, quality.snapshot_profile_frame, quality.price_text_audit_frame,
-    quality.ticker_validate_frame, replay.replay_vs_live_frame,
+    quality.ticker_validate_frame, quality.spread_audit_frame, replay.replay_vs_live_frame,
 ]
 
 
