@@ -1,8 +1,8 @@
 """Per-snapshot KPIs and rankings kept published while rows keep arriving.
 
 Exact distinct counts and rankings are not streaming aggregates, so each
-micro-batch is reduced to mergeable contributions, stored per micro-batch
-(``epoch``) and read back with a ``batch_id`` filter pushed to the scan:
+micro-batch is reduced to mergeable contributions, stored per snapshot day
+and micro-batch (``epoch``) and read back pruned to the touched days:
 
 * per ``(batch_id, symbol)``: rows, least non-zero price, greatest price,
   sum and count of non-zero prices, newest ingestion time;
@@ -39,13 +39,15 @@ PARTIALS = T.StructType([
     T.StructField("min_priced", T.DoubleType()), T.StructField("max_price", T.DoubleType()),
     T.StructField("sum_priced", T.DoubleType()), T.StructField("n_priced", T.LongType()),
     T.StructField("max_ts", T.TimestampType()),
-    T.StructField("batch_id", T.StringType()), T.StructField("epoch", T.LongType()),
+    T.StructField("batch_id", T.StringType()), T.StructField("day", T.StringType()),
+    T.StructField("epoch", T.LongType()),
 ])
 CANDIDATES = T.StructType([
     T.StructField("direction", T.StringType()), T.StructField("rank", T.LongType()),
     T.StructField("symbol", T.StringType()), T.StructField("lastPrice", T.DoubleType()),
     T.StructField("quoteVolume", T.DoubleType()),
-    T.StructField("batch_id", T.StringType()), T.StructField("epoch", T.LongType()),
+    T.StructField("batch_id", T.StringType()), T.StructField("day", T.StringType()),
+    T.StructField("epoch", T.LongType()),
 ])
 
 
@@ -81,10 +83,20 @@ def kpis_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def _day(batch_id):
+    return F.substring(batch_id, 1, 8)
+
+
 def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    """Contributions of one micro-batch; a retry overwrites only its own epoch folder."""
-    (df.withColumn("epoch", F.lit(epoch_id).cast("bigint")).hint("rebalance").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+    """Contributions of one micro-batch, under ``day=<yyyyMMdd>/epoch=<id>``.
+
+    A retry overwrites only its own epoch folders; readers prune to the
+    days a micro-batch touched, so a long-running stream reads a day's
+    contributions, not every micro-batch it ever ran.
+    """
+    (df.withColumn("day", _day(F.col("batch_id"))).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+     .hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "epoch").parquet(path))
 
 
 def publish_micro_batch(batch: DataFrame, epoch_id: int, state_root: str, out_root: str) -> None:
@@ -105,9 +117,11 @@ def publish_micro_batch(batch: DataFrame, epoch_id: int, state_root: str, out_ro
     finally:
         parsed.unpersist()
 
-    mine = F.col("batch_id").isin(touched)
+    days = sorted({b[:8] for b in touched})
+    mine = F.col("day").isin(days) & F.col("batch_id").isin(touched)
     partials = spark.read.schema(PARTIALS).parquet(f"{state_root}/partials").where(mine)
-    candidates = spark.read.schema(CANDIDATES).parquet(f"{state_root}/candidates").where(mine).drop("epoch", "rank")
+    candidates = (spark.read.schema(CANDIDATES).parquet(f"{state_root}/candidates").where(mine)
+                  .drop("day", "epoch", "rank"))
     publish.publish_rankings(rank_rows(candidates), out_root)
     publish.publish_stats(publish.stats_frame(kpis_from_partials(partials)), out_root)
 
