@@ -44,12 +44,9 @@ def store_snapshot_ids(spark: SparkSession, root: str) -> list[str]:
 
     Folders without data files (a write that died) are left out.
     """
-    ids = []
-    for e in fs.list_dir(spark, root):
-        if e.is_dir and e.name.startswith(PARTITION_PREFIX):
-            if any(not c.is_dir and not c.name.startswith(("_", ".")) for c in fs.list_dir(spark, e.path)):
-                ids.append(unescape_partition_value(e.name[len(PARTITION_PREFIX):]))
-    return ids
+    counts = fs.folder_file_counts(spark, root)
+    return [unescape_partition_value(name[len(PARTITION_PREFIX):]) for name, (n, _) in counts.items()
+            if name.startswith(PARTITION_PREFIX) and n > 0]
 
 
 def unescape_partition_value(text: str) -> str:

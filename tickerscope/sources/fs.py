@@ -63,3 +63,24 @@ def delete(spark: SparkSession, path: str) -> None:
     """Remove ``path`` recursively; only for folders the caller created itself."""
     f, p = _fs(spark, path)
     f.delete(p, True)
+
+
+def folder_file_counts(spark, root: str) -> dict[str, tuple[int, int]]:
+    """Data files and bytes per folder directly under ``root``, listed in parallel by Spark.
+
+    Hidden and ``_``-prefixed entries (commit markers, temporary output) are
+    skipped by Spark's file index. One row per folder reaches the driver.
+    """
+    from pyspark.sql import functions as F
+
+    if not exists(spark, root):
+        return {}
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select("path", "length"))
+    base = root.rstrip("/").split(":", 1)[-1]
+    no_scheme = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "")
+    rel = no_scheme.substr(F.locate(base, no_scheme) + F.lit(len(base)), F.lit(1 << 30))
+    top = F.regexp_extract(rel, r"^/([^/]+)/", 1)
+    counts = files.where(top != "").groupBy(top.alias("name")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"))
+    return {r["name"]: (int(r["n"]), int(r["bytes"])) for r in counts.collect()}
