@@ -74,9 +74,17 @@ def kpi_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_ranking_history(tickers: DataFrame, out_root: str, mode: str = "overwrite",
                             fmt: str = "parquet") -> DataFrame:
-    """Recompute and publish both rankings of every snapshot; return them."""
+    """Recompute and publish both rankings of every snapshot; return them.
+
+    The rankings (at most 40 rows per snapshot) are kept for the two table
+    writes, so the history is scanned once.
+    """
     spark = tickers.sparkSession
-    publish.publish_rankings(ranking_history_frame(tickers), out_root, mode, fmt)
+    rankings = ranking_history_frame(tickers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish.publish_rankings(rankings, out_root, mode, fmt)
+    finally:
+        rankings.unpersist()
     asc = publish.read_ranking(spark, out_root, publish.TOP_ASC, fmt).withColumn("direction", F.lit("asc"))
     desc = publish.read_ranking(spark, out_root, publish.TOP_DESC, fmt).withColumn("direction", F.lit("desc"))
     return asc.unionByName(desc).select("batch_id", "direction", "rank", "symbol", "lastPrice", "quoteVolume")
