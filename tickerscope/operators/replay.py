@@ -59,8 +59,13 @@ def _per_pair(rows: DataFrame, id_col: str) -> DataFrame:
         best, F.count(F.lit(1)).alias("n"))
 
 
+MATCH_SCHEMA = "replay_batch_id string, live_batch_id string, dump_time timestamp, offset_seconds double"
+
+
 def replay_vs_live_frame(tickers: DataFrame) -> DataFrame:
-    matches = match_replays(tickers)
+    spark = tickers.sparkSession
+    # One row per replay (snapshot ids and times only), computed once and reused by every join below.
+    matches = spark.createDataFrame(match_replays(tickers).collect(), MATCH_SCHEMA)
     ids = [r["live_batch_id"] for r in matches.select("live_batch_id").distinct().collect() if r["live_batch_id"]]
     rows = tickers.withColumn("norm", normalized_symbol(F.col("symbol")))
     rep = _per_pair(rows.where(is_replay()), "replay_batch_id").join(matches.select("replay_batch_id",
