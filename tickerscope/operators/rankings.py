@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickerscope.functions.numbers import duckdb_read_decimal, is_finite, read_decimal
 from tickerscope.operators.snapshots import newest_snapshot
 from tickerscope.sources import tables
+from tickerscope.workspace import checkpoint_root
 
 TOP_K = 20
 DIRECTIONS = ("asc", "desc")
@@ -138,8 +139,10 @@ def ranking_turnover_frame(tickers: DataFrame, k: int = TOP_K) -> DataFrame:
     Works on the small per-snapshot symbol sets (at most ``k`` each) and on
     the list of snapshot ids; no ticker row is shuffled more than once.
     """
+    checkpoint_root(tickers.sparkSession)
+    # Written once to the checkpoint folder: both joins below read it instead of re-ranking the history.
     top = (rank_by_volume(tickers, k, directions=("desc",))
-           .where(F.col("symbol").isNotNull()).select("batch_id", "symbol").distinct())
+           .where(F.col("symbol").isNotNull()).select("batch_id", "symbol").distinct()).checkpoint()
     ids = tickers.select("batch_id").distinct()
     pairs = (ids.withColumn("prev_batch_id", F.lag("batch_id").over(Window.orderBy("batch_id")))
              .where(F.col("prev_batch_id").isNotNull()))
