@@ -33,13 +33,13 @@ def merge_current(updates: DataFrame, root: str, version: int | None = None) ->
     id, so a retried batch rewrites its own version from the same base).
     """
     spark = updates.sparkSession
-    versions = versioned.committed_versions(spark, root)
     if version is None:
-        version = (versions[-1] + 1) if versions else 1
-    base = [v for v in versions if v < version]
+        latest = versioned.latest_committed(spark, root)
+        version = (latest + 1) if latest is not None else 1
+    base = versioned.latest_committed(spark, root, below=version)
     candidates = current_tickers_frame(updates.select(*schemas.STORE_COLUMNS))
-    if base:
-        held = versioned.read_version(spark, root, base[-1], schemas.TICKERS)
+    if base is not None:
+        held = versioned.read_version(spark, root, base, schemas.TICKERS)
         candidates = newest_per(candidates.unionByName(held), ["symbol"], ORDER_FIELDS)
     versioned.write_version(candidates, root, version)
     return versioned.read_version(spark, root, version, schemas.TICKERS)

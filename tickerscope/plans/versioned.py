@@ -20,12 +20,18 @@ from pyspark.sql.types import StructType
 from tickerscope.sources import fs
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    versions = []
-    for e in fs.list_dir(spark, root):
-        if e.is_dir and e.name.startswith("v=") and e.name[2:].isdigit() and fs.exists(spark, f"{e.path}/_SUCCESS"):
-            versions.append(int(e.name[2:]))
-    return sorted(versions)
+def latest_committed(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """The greatest committed version (below ``below`` if given), or None.
+
+    The folder is listed once; ``_SUCCESS`` markers are checked from the
+    newest version down, so the cost does not grow with the history.
+    """
+    numbers = sorted((int(e.name[2:]) for e in fs.list_dir(spark, root)
+                      if e.is_dir and e.name.startswith("v=") and e.name[2:].isdigit()), reverse=True)
+    for n in numbers:
+        if (below is None or n < below) and fs.exists(spark, f"{version_path(root, n)}/_SUCCESS"):
+            return n
+    return None
 
 
 def version_path(root: str, version: int) -> str:
@@ -38,10 +44,10 @@ def read_version(spark: SparkSession, root: str, version: int, schema: StructTyp
 
 def read_latest(spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """The newest committed version; an empty table when there is none."""
-    versions = committed_versions(spark, root)
-    if not versions:
+    latest = latest_committed(spark, root)
+    if latest is None:
         return spark.createDataFrame([], schema)
-    return read_version(spark, root, versions[-1], schema, fmt)
+    return read_version(spark, root, latest, schema, fmt)
 
 
 def write_version(df: DataFrame, root: str, version: int, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -61,18 +67,18 @@ def replace_snapshots(rows: DataFrame, root: str, schema: StructType, mode: str
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     spark = rows.sparkSession
-    versions = committed_versions(spark, root)
-    if not versions:
+    latest = latest_committed(spark, root)
+    if latest is None:
         write_version(rows.select(*schema.fieldNames()), root, 1, fmt, options)
         return 1
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     rows.select(*schema.fieldNames()).write.format(fmt).options(**(options or {})).save(staging)
     try:
         new = spark.read.format(fmt).schema(schema).load(staging)
-        old = read_version(spark, root, versions[-1], schema, fmt)
+        old = read_version(spark, root, latest, schema, fmt)
         if mode == "overwrite":
             old = old.join(new.select("batch_id").distinct(), "batch_id", "left_anti")
-        version = versions[-1] + 1
+        version = latest + 1
         write_version(old.select(*schema.fieldNames()).unionByName(new), root, version, fmt, options)
     finally:
         fs.delete(spark, staging)
