@@ -15,7 +15,7 @@ from tickerscope.operators.quality import price_outcome
 TS = datetime(2025, 1, 1, 10, 0, 0, tzinfo=timezone.utc)
 TS_FRACTION = datetime(2025, 1, 1, 10, 0, 0, 120000, tzinfo=timezone.utc)
 
-# The ten-row edge-case snapshot: (symbol, lastPrice, quoteVolume, ingestion time).
+# A ten-row snapshot made up for the test: (symbol, lastPrice, quoteVolume, ingestion time).
 EDGE_ROWS = [
     ("AAA", "100.0", "5000.0", TS),
     ("BBB", "0.5", "10.0", TS),
