@@ -154,3 +154,15 @@ def test_retried_micro_batches_do_not_double_count(spark, scratch):
     merge_current(second, current, version=2)
     merge_current(second, current, version=2)
     assert_same_rows(rows_of(read_current(spark, current)), duck(latest.CURRENT_TICKERS_SQL, folder))
+
+
+def test_retried_intake_micro_batch_writes_once(spark, scratch):
+    from tickerscope.streaming.intake import ingest_micro_batch
+
+    dumps = tables.dump_files(spark, data_dir("sf0.01"))
+    root = os.path.join(scratch, "intake")
+    ingest_micro_batch(dumps, 0, root)
+    ingest_micro_batch(dumps, 0, root)
+    assert_same_rows(rows_of(read_log(spark, root)), rows_of(version_log(dumps)))
+    ingested = version_log(dumps).where(F.col("status") == "ingested").agg(F.sum("rows")).first()[0]
+    assert spark.read.schema(schemas.TICKERS).parquet(f"{root}/store").count() == ingested

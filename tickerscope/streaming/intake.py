@@ -1,22 +1,25 @@
 """Landing dump files consumed as a stream, each file version exactly once.
 
-Stage one decodes usable dump versions into ``_test`` snapshot rows and
-appends them to the store through Spark's file sink (exactly once). Stage
-two, run after it, writes one log row per file version – ``ingested``,
-``empty`` or ``not_array`` with its row count – and records ingested
-versions in the archive; both are keyed by micro-batch id, so a retried
-micro-batch rewrites its own partitions. The checkpoints hold the
-progress, so a restart never logs or ingests a version twice.
-
-Real landing folders are read with :func:`stream_landing_folder`; their
-ingested files are moved to an archive folder by the log stage, which
-runs after the store stage has committed them. (Spark's own
-``cleanSource=archive`` would move a file as soon as the first of the two
-stages had read it, before the second could.)
+Each micro-batch, in order: decodes the usable dump versions into ``_test``
+snapshot rows and writes them to the store under
+``batch_id=<id>/ingest_epoch=<micro-batch id>``; writes one log row per
+file version (``ingested``, ``empty`` or ``not_array`` with its row
+count); then archives the ingested versions. Every write replaces only
+the folders of its own micro-batch, so a micro-batch retried after a
+crash rewrites its own output instead of adding copies, and archiving
+always follows the store commit, whatever the trigger. The checkpoint
+holds the progress, so a restart never logs or ingests a version twice.
+Readers of the store see the usual 25 columns; ``ingest_epoch`` is only
+a folder level.
+
+Real landing folders are read with :func:`stream_landing_folder`; with
+``archive_dir`` their ingested files are moved there, otherwise the
+ingested content is kept in an archive table.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,41 +47,39 @@ def version_log(dumps: DataFrame) -> DataFrame:
                         status.alias("status"), rows.cast("bigint").alias("rows"))
 
 
-def _log_and_archive(batch: DataFrame, epoch_id: int, log_root: str, archive_root: str,
-                     archive_dir: str | None) -> None:
+def _overwrite_own(df: DataFrame, path: str, *partitions: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+     .parquet(path))
+
+
+def ingest_micro_batch(batch: DataFrame, epoch_id: int, root: str, tag: str = DEFAULT_TAG,
+                       archive_dir: str | None = None) -> None:
+    """Store rows, then the per-version log, then the archive, for one micro-batch."""
     spark = batch.sparkSession
-    log = version_log(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(log_root)
-    ingested = batch.where(dump_status(F.col("content")) == "ingested")
-    if archive_dir:
-        # Real landing files: move each ingested file (paths of this micro-batch only).
-        paths = [r["file_path"] for r in ingested.select("file_path").distinct().collect()]
-        archive_files(spark, [p for p in paths if fs.exists(spark, p)], archive_dir)
-        return
-    (ingested.select("file_path", "modified_at", "size_bytes", "content",
-                     utc_date_text(F.col("modified_at")).alias("day"), F.lit(epoch_id).cast("bigint").alias("epoch"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(archive_root))
+    epoch = F.lit(epoch_id).cast("bigint")
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = replay_rows(batch, tag).withColumn("ingest_epoch", epoch).hint("rebalance", "batch_id")
+        _overwrite_own(rows, f"{root}/store", "batch_id", "ingest_epoch")
+        _overwrite_own(version_log(batch).withColumn("epoch", epoch), f"{root}/log", "epoch")
+        ingested = batch.where(dump_status(F.col("content")) == "ingested")
+        if archive_dir:
+            # Real landing files: move each ingested file (paths of this micro-batch only).
+            paths = [r["file_path"] for r in ingested.select("file_path").distinct().collect()]
+            archive_files(spark, [p for p in paths if fs.exists(spark, p)], archive_dir)
+        else:
+            archived = ingested.select("file_path", "modified_at", "size_bytes", "content",
+                                       utc_date_text(F.col("modified_at")).alias("day"), epoch.alias("epoch"))
+            _overwrite_own(archived, f"{root}/archive", "epoch")
+    finally:
+        batch.unpersist()
 
 
 def run_ingest_once(dumps: DataFrame, root: str, tag: str = DEFAULT_TAG, trigger: str = AVAILABLE_NOW,
-                    archive_dir: str | None = None) -> list:
-    """Ingest stream ``dumps`` into ``root``/store, logging and archiving each version.
-
-    The store stage drains its input before the log-and-archive stage
-    starts, so a version is archived only after its rows are committed.
-    This holds for ``available_now`` runs (a scheduler calls this
-    periodically); with a processing-time trigger both stages run side
-    by side and archiving may come before the store commit of the same
-    version. With ``archive_dir`` the ingested landing files themselves
-    are moved there; otherwise their content is kept in ``root``/archive.
-    """
-    rows = replay_rows(dumps, tag)
-    store_q = start(rows.writeStream.format("parquet").partitionBy("batch_id").option("path", f"{root}/store"),
-                    f"{root}/checkpoints/store", trigger)
-    log_q = start(dumps.writeStream.foreachBatch(
-        lambda b, e: _log_and_archive(b, e, f"{root}/log", f"{root}/archive", archive_dir)),
-        f"{root}/checkpoints/log", trigger)
-    return [store_q, log_q]
+                    archive_dir: str | None = None):
+    """Ingest stream ``dumps`` into ``root``/store, logging and archiving each version."""
+    writer = dumps.writeStream.foreachBatch(lambda b, e: ingest_micro_batch(b, e, root, tag, archive_dir))
+    return start(writer, f"{root}/checkpoints/intake", trigger)
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
