@@ -11,6 +11,7 @@ after the micro-batch, so a retried micro-batch rewrites its own version.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +31,15 @@ def newest_by_symbol(rows: DataFrame) -> DataFrame:
 def run_current_stream(rows: DataFrame, table_root: str, checkpoint: str, trigger: str = AVAILABLE_NOW):
     """Keep the current-state table at ``table_root`` up to date from ``rows``."""
     def upsert(batch: DataFrame, epoch_id: int) -> None:
+        # The changed pairs (at most one row each) are read twice, so they are kept
+        # rather than recomputed through the stateful aggregation.
         flat = batch.select(*[F.col("symbol") if c == "symbol" else F.col(f"best.{c}").alias(c)
-                              for c in schemas.STORE_COLUMNS])
-        if not flat.isEmpty():
-            merge_current(flat, table_root, version=epoch_id + 1)
+                              for c in schemas.STORE_COLUMNS]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not flat.isEmpty():
+                merge_current(flat, table_root, version=epoch_id + 1)
+        finally:
+            flat.unpersist()
 
     writer = newest_by_symbol(rows).writeStream.outputMode("update").foreachBatch(upsert)
     return start(writer, checkpoint, trigger)
