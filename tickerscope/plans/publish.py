@@ -6,8 +6,10 @@ replaces its own results instead of adding copies; ``mode="append"`` keeps
 every run, as a document store would. The tables are small (one stats row
 and at most 20 ranking rows per snapshot and table), so each publish
 writes a new whole version of the table (:mod:`tickerscope.plans.versioned`)
-instead of one tiny file per snapshot. Any Spark writer format works
-(``parquet`` by default; ``json``; a connector's format with ``options``).
+instead of one tiny file per snapshot. File formats (``parquet`` by
+default, ``json``, ``csv``, ...) get this versioned layout; any other
+format is taken as a connector (for example a document store's) and
+receives plain appends, with the table name as its collection.
 """
 
 from __future__ import annotations
