@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from tickerscope.sources.payloads import (
 from tickerscope.workspace import run_folder
 
 DEFAULT_TAG = "test_response_1_json"
+log = logging.getLogger("tickerscope.ingest")
 
 
 class NothingAccepted(RuntimeError):
@@ -63,6 +65,7 @@ def run_live_ingest(payloads: DataFrame, store_root: str, quarantine_root: str)
     """
     quarantine_payloads(payloads, quarantine_root)
     written = write_store(stamped_rows(payloads), store_root, mode="append")
+    log.info("live ingestion wrote %d rows to %s", written, store_root)
     if written == 0:
         raise NothingAccepted("no fetch response was accepted")
     return written
@@ -113,6 +116,7 @@ def run_dump_replay(dumps: DataFrame, store_root: str, archive_root: str, tag: s
     spark = dumps.sparkSession
     newest = newest_dump_versions(dumps).withColumn("status", dump_status(F.col("content")))
     written = write_store(replay_rows(newest, tag), store_root, mode="overwrite_partitions")
+    log.info("dump replay wrote %d rows to %s", written, store_root)
     ingested = newest.where(F.col("status") == "ingested")
     if archive_dir:
         archive_files(spark, [r["file_path"] for r in ingested.select("file_path").collect()], archive_dir)

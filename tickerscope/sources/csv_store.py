@@ -13,6 +13,7 @@ an extra or a missing column still load (missing columns as NULL).
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,6 +42,7 @@ CSV_OPTIONS = {
 EMPTY_MARKER = "\u0000empty\u0000"
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARKER}
 HEADER_READERS = 16
+log = logging.getLogger("tickerscope.csv_store")
 
 
 def write_snapshots_csv(rows: DataFrame, root: str) -> int:
@@ -110,9 +112,14 @@ def read_snapshots_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roundtrip(rows: DataFrame, root: str) -> tuple[DataFrame, int]:
-    """Write ``rows`` as CSV snapshot folders and read them back."""
+    """Write ``rows`` as CSV snapshot folders, read them back and report both row counts."""
     written = write_snapshots_csv(rows, root)
-    return read_snapshots_csv(rows.sparkSession, root), written
+    back = read_snapshots_csv(rows.sparkSession, root)
+    read = back.count()
+    log.info("CSV snapshots: %d rows written, %d rows read back from %s", written, read, root)
+    if read != written:
+        log.warning("CSV snapshots under %s: %d rows read back, %d written", root, read, written)
+    return back, written
 
 
 def snapshot_csv_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
