@@ -166,3 +166,15 @@ def test_retried_intake_micro_batch_writes_once(spark, scratch):
     assert_same_rows(rows_of(read_log(spark, root)), rows_of(version_log(dumps)))
     ingested = version_log(dumps).where(F.col("status") == "ingested").agg(F.sum("rows")).first()[0]
     assert spark.read.schema(schemas.TICKERS).parquet(f"{root}/store").count() == ingested
+
+
+def test_refresh_entry_point_runs_once_over_landed_files(spark, scratch):
+    from tickerscope.streaming import refresh
+
+    folder = data_dir("sf0.01")
+    payloads = tables.payloads(spark, folder)
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    payloads.coalesce(2).write.parquet(landing)
+    refresh.main(["--payloads", landing, "--root", root, "--max-files-per-trigger", "1"])
+    got = publish.stats_as_kpis(publish.read_stats(spark, f"{root}/published")).drop("created_at")
+    assert_same_rows(rows_of(got), rows_of(kpis.kpis_by_snapshot(stamped_rows(payloads))))
