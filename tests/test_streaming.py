@@ -178,3 +178,16 @@ def test_refresh_entry_point_runs_once_over_landed_files(spark, scratch):
     refresh.main(["--payloads", landing, "--root", root, "--max-files-per-trigger", "1"])
     got = publish.stats_as_kpis(publish.read_stats(spark, f"{root}/published")).drop("created_at")
     assert_same_rows(rows_of(got), rows_of(kpis.kpis_by_snapshot(stamped_rows(payloads))))
+
+
+def test_intake_entry_point(spark, scratch):
+    from tickerscope.streaming import intake
+
+    landing, archive, root = (os.path.join(scratch, n) for n in ("landing", "archive", "job"))
+    os.makedirs(landing)
+    # A made-up dump file.
+    with open(os.path.join(landing, "response_20260310_080000_ee.json"), "w") as f:
+        f.write('[{"symbol":"EEEUSDT","lastPrice":"3.0","closeTime":1773129600000}]\n')
+    intake.main(["--landing", landing, "--root", root, "--archive", archive])
+    assert [(r["status"], r["rows"]) for r in read_log(spark, root).collect()] == [("ingested", 1)]
+    assert os.listdir(archive) == ["response_20260310_080000_ee.json"]

@@ -109,3 +109,26 @@ def stream_landing_folder(spark: SparkSession, landing: str, max_files_per_trigg
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("value").alias("content"),
     )
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Entry point: ingest the dump files of a landing folder, once or on a fixed trigger."""
+    import argparse
+
+    ap = argparse.ArgumentParser(description="Ingest landing dump files once each, with a per-file log.")
+    ap.add_argument("--landing", required=True, help="folder where dump files land")
+    ap.add_argument("--root", required=True, help="folder for the store, log and checkpoint")
+    ap.add_argument("--archive", default=None, help="folder to move ingested files into")
+    ap.add_argument("--tag", default=DEFAULT_TAG)
+    ap.add_argument("--trigger", default=AVAILABLE_NOW, help="'available_now' or an interval such as '1 hour'")
+    ap.add_argument("--max-files-per-trigger", type=int, default=None)
+    args = ap.parse_args(argv)
+    spark = SparkSession.builder.appName("tickerscope-dump-intake").getOrCreate()
+    dumps = stream_landing_folder(spark, args.landing, args.max_files_per_trigger)
+    q = run_ingest_once(dumps, args.root, args.tag, args.trigger, args.archive)
+    if args.trigger != AVAILABLE_NOW:
+        q.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
