@@ -94,7 +94,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same = keyed.doc_id.eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     places = F.concat(places_near("grams", WINDOW - GRAM + 1, WINDOW), *[places_near(f"short_{m}", 1, m) for m in short])
     found = (with_grams(keyed.join(suspects, same).dropDuplicates(["doc_id", "text_hash"]), short)
-             .select("doc_id", "text_hash", "words", F.explode(places).alias("at"))
+             # An inner explode would have Spark test the computed places first, and compute them twice.
+             .select("doc_id", "text_hash", "words", F.explode_outer(places).alias("at"))
              .select("doc_id", "text_hash", "at", F.array_join(F.slice("words", F.col("at.start") + 1, F.col("at.span")), " ").alias("window"))
              .join(windows, "window").where(F.col("at.span") == F.col("length"))
              .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
