@@ -26,17 +26,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return versioned.read_latest(spark, root, schemas.TICKERS)
 
 
-def merge_current(updates: DataFrame, root: str, version: int | None = None) -> DataFrame:
+def merge_current(updates: DataFrame, root: str) -> DataFrame:
     """Merge ``updates`` into the table at ``root``; return the new version.
 
-    ``version`` pins the version written (a stream passes its micro-batch
-    id, so a retried batch rewrites its own version from the same base).
+    Merging the same rows again changes nothing, so a retried micro-batch is
+    merged like any other, on top of whatever was written before it.
     """
     spark = updates.sparkSession
-    if version is None:
-        latest = versioned.latest_committed(spark, root)
-        version = (latest + 1) if latest is not None else 1
-    base = versioned.latest_committed(spark, root, below=version)
+    base = versioned.latest_committed(spark, root)
+    version = (base + 1) if base is not None else 1
     candidates = current_tickers_frame(updates.select(*schemas.STORE_COLUMNS))
     if base is not None:
         held = versioned.read_version(spark, root, base, schemas.TICKERS)

@@ -93,12 +93,19 @@ def archive_table(versions: DataFrame, archive_root: str) -> None:
 
 
 def archive_files(spark: SparkSession, paths: list[str], archive_dir: str) -> list[str]:
-    """Move ingested landing files into ``archive_dir``; returns the ones moved."""
+    """Move ingested landing files into ``archive_dir``; returns their new paths.
+
+    A later version under an archived name gets the time of the move in front of its name.
+    """
     moved = []
     for p in paths:
         name = p.rstrip("/").rsplit("/", 1)[-1]
-        if fs.rename(spark, p, f"{archive_dir.rstrip('/')}/{name}"):
-            moved.append(p)
+        target = f"{archive_dir.rstrip('/')}/{name}"
+        if fs.exists(spark, target):
+            target = f"{archive_dir.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{name}"
+        if not fs.rename(spark, p, target):
+            raise OSError(f"could not move {p} to {target}")
+        moved.append(target)
     return moved
 
 

@@ -42,7 +42,7 @@ def run_kpi_job(tickers: DataFrame, out_root: str, created_at: str | None = None
     # At most 2 x 20 rows: kept for the two ranking writes.
     rankings = rank_by_volume(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        publish.publish_rankings(rankings, out_root, mode, fmt, options)
+        publish.publish_rankings(rankings, out_root, mode, fmt, options, kpis.select("batch_id"))
     finally:
         rankings.unpersist()
     stats = publish.stats_frame(kpis, created_at)
@@ -82,7 +82,7 @@ def publish_ranking_history(tickers: DataFrame, out_root: str, mode: str = "over
     spark = tickers.sparkSession
     rankings = ranking_history_frame(tickers).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        publish.publish_rankings(rankings, out_root, mode, fmt)
+        publish.publish_rankings(rankings, out_root, mode, fmt, snapshots=tickers.select("batch_id").distinct())
     finally:
         rankings.unpersist()
     asc = publish.read_ranking(spark, out_root, publish.TOP_ASC, fmt).withColumn("direction", F.lit("asc"))

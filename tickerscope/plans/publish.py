@@ -64,9 +64,9 @@ FILE_FORMATS = {"parquet", "json", "csv", "orc", "avro", "text"}
 
 
 def _publish(rows: DataFrame, root: str, name: str, schema: T.StructType, mode: str, fmt: str,
-             options: dict | None) -> None:
+             options: dict | None, snapshots: DataFrame | None = None) -> None:
     if fmt in FILE_FORMATS:
-        versioned.replace_snapshots(rows, table_path(root, name), schema, mode, fmt, options)
+        versioned.replace_snapshots(rows, table_path(root, name), schema, mode, fmt, options, snapshots)
         return
     if mode != "append":
         raise ValueError(f"format {fmt!r} is written by its connector; only mode='append' is supported")
@@ -76,11 +76,14 @@ def _publish(rows: DataFrame, root: str, name: str, schema: T.StructType, mode:
 
 
 def publish_rankings(rankings: DataFrame, root: str, mode: str = "overwrite", fmt: str = "parquet",
-                     options: dict | None = None) -> None:
-    """``asc`` rows to ``top_asc`` and ``desc`` rows to ``top_desc``."""
+                     options: dict | None = None, snapshots: DataFrame | None = None) -> None:
+    """``asc`` rows to ``top_asc`` and ``desc`` rows to ``top_desc``.
+
+    ``snapshots`` (``batch_id``) are those recomputed: one without rankable pairs loses its old ranking.
+    """
     for direction, name in (("asc", TOP_ASC), ("desc", TOP_DESC)):
         rows = rankings.where(F.col("direction") == direction)
-        _publish(rows, root, name, RANKING_SCHEMA, mode, fmt, options)
+        _publish(rows, root, name, RANKING_SCHEMA, mode, fmt, options, snapshots)
 
 
 def publish_stats(stats: DataFrame, root: str, mode: str = "overwrite", fmt: str = "parquet",

@@ -56,11 +56,12 @@ def write_version(df: DataFrame, root: str, version: int, fmt: str = "parquet",
 
 
 def replace_snapshots(rows: DataFrame, root: str, schema: StructType, mode: str = "overwrite",
-                      fmt: str = "parquet", options: dict | None = None) -> int:
+                      fmt: str = "parquet", options: dict | None = None, snapshots: DataFrame | None = None) -> int:
     """Write a new version holding ``rows`` plus the earlier rows of other snapshots.
 
     ``overwrite`` drops earlier rows of every ``batch_id`` present in
-    ``rows``; ``append`` keeps them. When an earlier version exists,
+    ``rows`` or in ``snapshots``, which names recomputed snapshots that may
+    have no rows left; ``append`` keeps them. When an earlier version exists,
     ``rows`` is staged once under the table folder, so its lineage runs a
     single time. Returns the version written.
     """
@@ -77,7 +78,10 @@ def replace_snapshots(rows: DataFrame, root: str, schema: StructType, mode: str
         new = spark.read.format(fmt).schema(schema).load(staging)
         old = read_version(spark, root, latest, schema, fmt)
         if mode == "overwrite":
-            old = old.join(new.select("batch_id").distinct(), "batch_id", "left_anti")
+            replaced = new.select("batch_id")
+            if snapshots is not None:
+                replaced = replaced.unionByName(snapshots.select("batch_id"))
+            old = old.join(replaced.distinct(), "batch_id", "left_anti")
         version = latest + 1
         write_version(old.select(*schema.fieldNames()).unionByName(new), root, version, fmt, options)
     finally:

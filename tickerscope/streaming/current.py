@@ -37,7 +37,7 @@ def run_current_stream(rows: DataFrame, table_root: str, checkpoint: str, trigge
                               for c in schemas.STORE_COLUMNS]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not flat.isEmpty():
-                merge_current(flat, table_root, version=epoch_id + 1)
+                merge_current(flat, table_root)
         finally:
             flat.unpersist()
 

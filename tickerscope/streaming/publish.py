@@ -122,7 +122,7 @@ def publish_micro_batch(batch: DataFrame, epoch_id: int, state_root: str, out_ro
     partials = spark.read.schema(PARTIALS).parquet(f"{state_root}/partials").where(mine)
     candidates = (spark.read.schema(CANDIDATES).parquet(f"{state_root}/candidates").where(mine)
                   .drop("day", "epoch", "rank"))
-    publish.publish_rankings(rank_rows(candidates), out_root)
+    publish.publish_rankings(rank_rows(candidates), out_root, snapshots=partials.select("batch_id"))
     publish.publish_stats(publish.stats_frame(kpis_from_partials(partials)), out_root)
 
 
