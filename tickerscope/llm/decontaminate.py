@@ -118,6 +118,6 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage."""
     leaked = (benchmark_hits(docs, benchmark).where("n_hit > 0")
-              .select(F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash")).distinct())
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id"))
-                     & (F.xxhash64(F.lit("text"), "text") == F.col("leaked_hash")), "left_anti")
+              .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct())
+    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("__id"))
+                     & (F.xxhash64(F.lit("text"), "text") == F.col("__hash")), "left_anti")

@@ -220,8 +220,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those that have no language, with ``lang`` set to the language found."""
-    spoken = stored(with_language(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN)
-                    .groupBy("doc_id").agg(F.first("lang_pred").alias("lang_pred"))
-                    .withColumnRenamed("doc_id", "spoken_id"), "language/spoken")
-    return (docs.join(spoken, F.col("doc_id").eqNullSafe(F.col("spoken_id")))
-            .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
+    spoken = stored(with_language(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN).groupBy("doc_id")
+                    .agg(F.first("lang_pred").alias("__lang")).withColumnRenamed("doc_id", "__id"), "language/spoken")
+    return (docs.join(spoken, F.col("doc_id").eqNullSafe(F.col("__id")))
+            .withColumn("lang", F.col("__lang")).select(*docs.columns))

@@ -161,7 +161,7 @@ def repeat_to_targets(docs: DataFrame) -> DataFrame:
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
     copies = (words_taken(sizes).where("size > 0").groupBy("doc_id")
               .agg((F.sum("taken") / F.sum("size")).alias("share"))
-              .select(F.col("doc_id").alias("taken_id"), F.floor(F.col("share") + chance).cast("int").alias("copies"))
-              .where("copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+              .select(F.col("doc_id").alias("__id"), F.floor(F.col("share") + chance).cast("int").alias("__copies"))
+              .where("__copies > 0"))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")))
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns))

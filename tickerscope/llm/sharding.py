@@ -73,7 +73,8 @@ def curve_sharded(docs: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, sha
 
     Rows in one cell follow each other by a hash of ``doc_id``, in about the square root of all
     rows' number of buckets, so that no window holds more than a small part of a common cell.
-    A null in a dimension sorts below every value; repeated rows get slots of their own.
+    A null in a dimension sorts below every value; repeated rows get slots of their own; columns of these
+    two names are replaced.
     """
     numbers = [ordinal(docs, d) for d in dimensions]
     cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
@@ -97,7 +98,7 @@ def curve_sharded(docs: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, sha
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return (rows.join(starts, [*names, "__bucket"]).withColumn("__rank", rank)
             .withColumn("shard", shard.cast("int")).withColumn("slot", F.col("__rank") - first)
-            .select(*docs.columns, "shard", "slot"))
+            .select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", "slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
