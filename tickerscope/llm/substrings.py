@@ -23,9 +23,9 @@ WINDOW = 20
 GRAM = 5
 
 
-def with_words(docs: DataFrame) -> DataFrame:
+def with_words(docs: DataFrame, *more: str) -> DataFrame:
     words = F.coalesce(F.array_remove(F.split("text", BLANKS), ""), F.array().cast("array<string>"))
-    return docs.select("doc_id", F.xxhash64(F.lit("text"), "text").alias("text_hash"), words.alias("words"))
+    return docs.select("doc_id", F.xxhash64(F.lit("text"), "text").alias("text_hash"), words.alias("words"), *more)
 
 
 def marked_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,11 +42,14 @@ def marked_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def earlier_runs(docs: DataFrame) -> DataFrame:
     """``id, hash, starts``: where runs of twenty words begin that also begin earlier in the corpus."""
-    units = with_words(docs).select("doc_id", "text_hash", F.transform("words", lambda w: F.xxhash64(w)).alias("units"))
-    marks = marked_texts(units, GRAM, WINDOW)
-    same = units.doc_id.eqNullSafe(marks.id) & (units.text_hash == marks.hash)
-    runs = (units.join(marks, same).dropDuplicates(["doc_id", "text_hash"]).select("doc_id", "text_hash", "units", "marks")
-            .mapInPandas(marked_runs, "id long, hash long, start int, run long, run2 long").repartition("run", "run2"))
+    hashed = F.transform("words", lambda w: F.xxhash64(w)).alias("units")
+    marks = marked_texts(with_words(docs).select("doc_id", "text_hash", hashed), GRAM, WINDOW)
+    texts = docs.select("doc_id", "text", F.xxhash64(F.lit("text"), "text").alias("text_hash"))
+    # Texts are joined as they are: their word hashes take more than twice the room.
+    marked = (texts.join(marks, texts.doc_id.eqNullSafe(marks.id) & (texts.text_hash == marks.hash))
+              .dropDuplicates(["doc_id", "text_hash"]))
+    units = with_words(marked, "marks").select("doc_id", "text_hash", hashed, "marks")
+    runs = stored(units.mapInPandas(marked_runs, "id long, hash long, start int, run long, run2 long"), "substrings/runs")
     reference = runs.groupBy("run", "run2").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     return stored(runs.join(reference, ["run", "run2"]).where(F.struct("id", "start") > F.col("first"))
                   .groupBy("id", "hash").agg(F.array_sort(F.collect_set("start")).alias("starts")), "substrings/starts")
