@@ -150,9 +150,9 @@ def test_retried_micro_batches_do_not_double_count(spark, scratch):
     stats = publish.stats_as_kpis(publish.read_stats(spark, out)).drop("created_at")
     assert_same_rows(rows_of(stats), duck(kpis.KPI_HISTORY_SQL, folder))
     current = os.path.join(scratch, "current")
-    merge_current(first, current, version=1)
-    merge_current(second, current, version=2)
-    merge_current(second, current, version=2)
+    merge_current(first, current)
+    merge_current(second, current)
+    merge_current(second, current)
     assert_same_rows(rows_of(read_current(spark, current)), duck(latest.CURRENT_TICKERS_SQL, folder))
 
 
