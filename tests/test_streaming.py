@@ -12,6 +12,7 @@ from tickerscope.operators import kpis, latest, rankings
 from tickerscope.plans import publish
 from tickerscope.plans.current_state import read_current
 from tickerscope.plans.ingest import stamped_rows
+from tickerscope.plans.store import read_store
 from tickerscope.sources import tables
 from tickerscope.streaming.common import stream_files
 from tickerscope.streaming.current import run_current_stream
@@ -71,8 +72,7 @@ def test_incremental_refresh_equals_batch_kpis_of_ingested_rows(spark, scratch):
     expected = kpis.kpis_by_snapshot(stamped_rows(payloads))
     assert_same_rows(rows_of(got), rows_of(expected))
     # The store holds every accepted row exactly once.
-    store = spark.read.schema(schemas.TICKERS).parquet(f"{root}/store")
-    assert store.count() == stamped_rows(payloads).count()
+    assert_same_rows(rows_of(read_store(spark, f"{root}/store")), rows_of(stamped_rows(payloads)))
 
 
 def test_ingest_once_logs_each_version_once(spark, scratch):

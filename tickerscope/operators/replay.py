@@ -68,23 +68,20 @@ def replay_vs_live_frame(tickers: DataFrame) -> DataFrame:
     matches = spark.createDataFrame(match_replays(tickers).collect(), MATCH_SCHEMA)
     ids = [r["live_batch_id"] for r in matches.select("live_batch_id").distinct().collect() if r["live_batch_id"]]
     rows = tickers.withColumn("norm", normalized_symbol(F.col("symbol")))
-    rep = _per_pair(rows.where(is_replay()), "replay_batch_id").join(matches.select("replay_batch_id",
-                                                                                    "live_batch_id"),
-                                                                     "replay_batch_id")
-    live = _per_pair(rows.where(F.col("batch_id").isin(ids)), "live_batch_id")
-    pairs = rep.alias("r").join(live.alias("l"), ["live_batch_id", "norm"], "full_outer")
-    replay_of = matches.select(F.col("replay_batch_id").alias("rid"), F.col("live_batch_id").alias("lid"))
-    pairs = pairs.join(replay_of, pairs["live_batch_id"] == replay_of["lid"]).where(
-        F.col("r.replay_batch_id").isNull() | (F.col("r.replay_batch_id") == F.col("rid")))
+    rep = _per_pair(rows.where(is_replay()), "replay_batch_id")
+    # Each replay gets its own copy of the live pairs, so replays of one snapshot don't hide each other's gaps.
+    live = (_per_pair(rows.where(F.col("batch_id").isin(ids)), "live_batch_id")
+            .join(matches.select("replay_batch_id", "live_batch_id"), "live_batch_id"))
+    pairs = rep.alias("r").join(live.alias("l"), ["replay_batch_id", "norm"], "full_outer")
     in_r, in_l = F.col("r.b").isNotNull(), F.col("l.b").isNotNull()
     price_diff = in_r & in_l & ~F.coalesce(strip_ws(F.col("r.b.lastPrice")) == strip_ws(F.col("l.b.lastPrice")),
                                            F.col("r.b.lastPrice").isNull() & F.col("l.b.lastPrice").isNull())
-    per_replay = pairs.groupBy("rid").agg(
+    per_replay = pairs.groupBy(F.col("replay_batch_id").alias("rid")).agg(
         F.count_if(in_r & in_l).alias("matched_pairs"),
         F.count_if(in_r & ~in_l).alias("only_in_replay"),
         F.count_if(~in_r & in_l).alias("only_in_live"),
         F.count_if(price_diff).alias("price_changed"),
-        F.count_if(in_r & (F.col("r.b.symbol") != F.col("r.norm"))).alias("respelled"),
+        F.count_if(in_r & (F.col("r.b.symbol") != F.col("norm"))).alias("respelled"),
     )
     counts = tickers.where(is_replay() | F.col("batch_id").isin(ids)).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"))

@@ -50,12 +50,16 @@ def stamped_rows(payloads: DataFrame) -> DataFrame:
     )
 
 
+def rejected_payloads(payloads: DataFrame) -> DataFrame:
+    """Rejected payloads with their reason and fetch day."""
+    return validate_payloads(payloads).where(F.col("status") != "accepted").select(
+        "payload_id", "batch_id", "fetched_at", "http_status", "body", F.col("status").alias("reason"),
+        utc_date_text(F.col("fetched_at")).alias("day"))
+
+
 def quarantine_payloads(payloads: DataFrame, quarantine_root: str) -> None:
     """Append rejected payloads with their reason, partitioned by fetch day."""
-    rejects = validate_payloads(payloads).where(F.col("status") != "accepted")
-    (rejects.select("payload_id", "batch_id", "fetched_at", "http_status", "body", F.col("status").alias("reason"),
-                    utc_date_text(F.col("fetched_at")).alias("day"))
-     .write.mode("append").partitionBy("day").parquet(quarantine_root))
+    rejected_payloads(payloads).write.mode("append").partitionBy("day").parquet(quarantine_root)
 
 
 def run_live_ingest(payloads: DataFrame, store_root: str, quarantine_root: str) -> int:
@@ -110,12 +114,13 @@ def archive_files(spark: SparkSession, paths: list[str], archive_dir: str) -> li
 
 
 def run_dump_replay(dumps: DataFrame, store_root: str, archive_root: str, tag: str = DEFAULT_TAG,
-                    archive_dir: str | None = None) -> int:
+                    archive_dir: str | None = None, rejects_root: str | None = None) -> int:
     """Replay the newest version of each dump file into the store; returns rows written.
 
     The store write overwrites only the ``_test`` partitions it produces,
     and the archive is written only after the rows are committed. Files
-    whose newest version is rejected are left out of both. With
+    whose newest version is rejected are left out of both; ``rejects_root``
+    gets a row for each, with the reason. With
     ``archive_dir`` (dumps read from a real landing folder) the ingested
     files themselves are moved there instead of being copied into the
     archive table.
@@ -124,6 +129,9 @@ def run_dump_replay(dumps: DataFrame, store_root: str, archive_root: str, tag: s
     newest = newest_dump_versions(dumps).withColumn("status", dump_status(F.col("content")))
     written = write_store(replay_rows(newest, tag), store_root, mode="overwrite_partitions")
     log.info("dump replay wrote %d rows to %s", written, store_root)
+    if rejects_root:
+        (newest.where(F.col("status") != "ingested").select("file_path", "modified_at", F.col("status").alias("reason"))
+         .write.mode("append").parquet(rejects_root))
     ingested = newest.where(F.col("status") == "ingested")
     if archive_dir:
         archive_files(spark, [r["file_path"] for r in ingested.select("file_path").collect()], archive_dir)
@@ -135,7 +143,8 @@ def run_dump_replay(dumps: DataFrame, store_root: str, archive_root: str, tag: s
 def dump_replay_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the landing dump files of ``sf_dir`` into a fresh store; return its rows."""
     root = run_folder(spark, "dump_replay_ingest")
-    run_dump_replay(tables.dump_files(spark, sf_dir), f"{root}/store", f"{root}/archive")
+    run_dump_replay(tables.dump_files(spark, sf_dir), f"{root}/store", f"{root}/archive",
+                    rejects_root=f"{root}/rejects")
     return read_store(spark, f"{root}/store")
 
 

@@ -3,10 +3,15 @@
 Live ingestion appends; replays and clean-ups overwrite only the
 ``batch_id`` partitions they write (dynamic partition overwrite), so every
 other snapshot is left untouched and a rerun converges to the same store.
+Streams add each micro-batch as a load of its own, a folder within the
+partition, so a retried micro-batch adds nothing; overwriting a partition
+replaces its loads too. All of them can share one store.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +44,27 @@ def write_store(rows: DataFrame, root: str, mode: str = "append") -> int:
     return int(obs.get["rows"])
 
 
+def add_load(rows: DataFrame, root: str, load: str, partition: str = "batch_id") -> list[str]:
+    """Add the rows of the load named ``load`` exactly once; returns the values of ``partition`` it has.
+
+    The rows are staged, then each partition's folder is moved into place whole. A retry finds
+    what was moved before and leaves it. One folder per partition is moved, never data.
+    """
+    spark = rows.sparkSession
+    root = root.rstrip("/")
+    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    rows.hint("rebalance", partition).write.partitionBy(partition).parquet(staging)
+    try:
+        names = [e.name for e in fs.list_dir(spark, staging) if e.is_dir and e.name.startswith(f"{partition}=")]
+        for name in names:
+            target = f"{root}/{name}/{load}"
+            if not fs.exists(spark, target) and not fs.rename(spark, f"{staging}/{name}", target):
+                raise OSError(f"could not move rows to {target}")
+    finally:
+        fs.delete(spark, staging)
+    return [unescape_partition_value(name.split("=", 1)[1]) for name in names]
+
+
 def store_snapshot_ids(spark: SparkSession, root: str) -> list[str]:
     """Snapshot ids of a store from its ``batch_id=<id>`` folders (names only, no data read).
 

@@ -15,8 +15,9 @@ from tickerscope.workspace import run_folder
 
 
 def snapshots_with_repeats(rows: DataFrame) -> list[str]:
-    """Ids of snapshots holding at least one exact repeated row."""
-    dup = rows.groupBy(*schemas.STORE_COLUMNS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    """Ids of snapshots holding at least one exact repeated row, found by a digest of each row."""
+    values = F.to_json(F.struct(*schemas.STORE_COLUMNS), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    dup = rows.groupBy("batch_id", F.md5(values).alias("digest")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return [r["batch_id"] for r in dup.select("batch_id").distinct().collect()]
 
 
@@ -35,13 +36,11 @@ def deduplicate_store(spark: SparkSession, store_root: str, staging_root: str) -
 
 
 def history_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The history without exact repeated rows, written as a new store partitioned by ``batch_id``.
-
-    An existing store is cleaned in place with :func:`deduplicate_store`.
-    """
-    root = f"{run_folder(spark, 'history_dedup')}/store"
-    write_store(tables.tickers(spark, sf_dir).dropDuplicates(), root, mode="append")
-    return read_store(spark, root)
+    """The history as a store partitioned by ``batch_id``, its snapshots with repeated rows rewritten without them."""
+    root = run_folder(spark, "history_dedup")
+    write_store(tables.tickers(spark, sf_dir), f"{root}/store")
+    deduplicate_store(spark, f"{root}/store", f"{root}/staging")
+    return read_store(spark, f"{root}/store")
 
 
 def run_ticker_validate(tickers: DataFrame, quarantine_root: str) -> DataFrame:

@@ -16,10 +16,20 @@ from tickerscope import schemas
 from tickerscope.sources import fs
 
 AVAILABLE_NOW = "available_now"
+#: Files a micro-batch takes at most, so that a backlog is worked off in parts.
+MAX_FILES = 100
+
+
+def load_name(spark: SparkSession, epoch_id: int) -> str:
+    """A name for the micro-batch that runs now: the id in the stream's checkpoint, and its number.
+
+    A retry has the same name; another stream, or one with a new checkpoint, never does.
+    """
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'load'}-{epoch_id}"
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, glob: str | None = None,
-                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES, fmt: str = "parquet") -> DataFrame:
     """Files landing under ``path`` as a stream, with a declared schema."""
     r = spark.readStream.format(fmt).schema(schema)
     if glob:
@@ -29,7 +39,7 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, glob: str |
     return r.load(path)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """The table ``<folder>/<name>.parquet`` as a stream.
 
     A folder of that name is streamed file by file; a single file of that

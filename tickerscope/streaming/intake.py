@@ -1,16 +1,13 @@
 """Landing dump files consumed as a stream, each file version exactly once.
 
 Each micro-batch, in order: decodes the usable dump versions into ``_test``
-snapshot rows and writes them to the store under
-``batch_id=<id>/ingest_epoch=<micro-batch id>``; writes one log row per
-file version (``ingested``, ``empty`` or ``not_array`` with its row
-count); then archives the ingested versions. Every write replaces only
-the folders of its own micro-batch, so a micro-batch retried after a
-crash rewrites its own output instead of adding copies, and archiving
-always follows the store commit, whatever the trigger. The checkpoint
-holds the progress, so a restart never logs or ingests a version twice.
-Readers of the store see the usual 25 columns; ``ingest_epoch`` is only
-a folder level.
+snapshot rows and adds them to the store as one load; writes one log row
+per file version (``ingested``, ``empty`` or ``not_array`` with its row
+count); then archives the ingested versions. A micro-batch retried after
+a crash finds its load in the store and rewrites its own log, so it adds
+no copies, and archiving always follows the store commit, whatever the
+trigger. The checkpoint holds the progress, so a restart never logs or
+ingests a version twice. The store may be one that other jobs write too.
 
 Real landing folders are read with :func:`stream_landing_folder`; with
 ``archive_dir`` their ingested files are moved there, otherwise the
@@ -27,9 +24,10 @@ from pyspark.sql import types as T
 from tickerscope.functions.payload import trim_tail
 from tickerscope.functions.timefmt import utc_date_text
 from tickerscope.plans.ingest import DEFAULT_TAG, archive_files
+from tickerscope.plans.store import add_load
 from tickerscope.sources import fs
 from tickerscope.sources.payloads import dump_batch_id, dump_status, replay_rows
-from tickerscope.streaming.common import AVAILABLE_NOW, start, stream_table
+from tickerscope.streaming.common import AVAILABLE_NOW, MAX_FILES, load_name, start, stream_table
 from tickerscope.workspace import run_folder
 
 LOG = T.StructType([
@@ -53,14 +51,13 @@ def _overwrite_own(df: DataFrame, path: str, *partitions: str) -> None:
 
 
 def ingest_micro_batch(batch: DataFrame, epoch_id: int, root: str, tag: str = DEFAULT_TAG,
-                       archive_dir: str | None = None) -> None:
+                       archive_dir: str | None = None, store_root: str | None = None) -> None:
     """Store rows, then the per-version log, then the archive, for one micro-batch."""
     spark = batch.sparkSession
     epoch = F.lit(epoch_id).cast("bigint")
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = replay_rows(batch, tag).withColumn("ingest_epoch", epoch).hint("rebalance", "batch_id")
-        _overwrite_own(rows, f"{root}/store", "batch_id", "ingest_epoch")
+        add_load(replay_rows(batch, tag), store_root or f"{root}/store", load_name(spark, epoch_id))
         _overwrite_own(version_log(batch).withColumn("epoch", epoch), f"{root}/log", "epoch")
         ingested = batch.where(dump_status(F.col("content")) == "ingested")
         if archive_dir:
@@ -76,9 +73,9 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, root: str, tag: str = DE
 
 
 def run_ingest_once(dumps: DataFrame, root: str, tag: str = DEFAULT_TAG, trigger: str = AVAILABLE_NOW,
-                    archive_dir: str | None = None):
-    """Ingest stream ``dumps`` into ``root``/store, logging and archiving each version."""
-    writer = dumps.writeStream.foreachBatch(lambda b, e: ingest_micro_batch(b, e, root, tag, archive_dir))
+                    archive_dir: str | None = None, store_root: str | None = None):
+    """Ingest stream ``dumps`` into ``store_root`` (``root``/store by default), logging and archiving each version."""
+    writer = dumps.writeStream.foreachBatch(lambda b, e: ingest_micro_batch(b, e, root, tag, archive_dir, store_root))
     return start(writer, f"{root}/checkpoints/intake", trigger)
 
 
@@ -93,7 +90,7 @@ def ingest_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_log(spark, root)
 
 
-def stream_landing_folder(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, landing: str, max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """A real landing folder as a stream of ``file_path, modified_at, size_bytes, content``.
 
     Each file is one record (``wholetext``). Pass ``archive_dir`` to
@@ -117,15 +114,16 @@ def main(argv: list[str] | None = None) -> None:
 
     ap = argparse.ArgumentParser(description="Ingest landing dump files once each, with a per-file log.")
     ap.add_argument("--landing", required=True, help="folder where dump files land")
-    ap.add_argument("--root", required=True, help="folder for the store, log and checkpoint")
+    ap.add_argument("--root", required=True, help="folder for the log, the checkpoint and by default the store")
+    ap.add_argument("--store", default=None, help="snapshot store to add to, if not the one under --root")
     ap.add_argument("--archive", default=None, help="folder to move ingested files into")
     ap.add_argument("--tag", default=DEFAULT_TAG)
     ap.add_argument("--trigger", default=AVAILABLE_NOW, help="'available_now' or an interval such as '1 hour'")
-    ap.add_argument("--max-files-per-trigger", type=int, default=None)
+    ap.add_argument("--max-files-per-trigger", type=int, default=MAX_FILES)
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("tickerscope-dump-intake").getOrCreate()
     dumps = stream_landing_folder(spark, args.landing, args.max_files_per_trigger)
-    q = run_ingest_once(dumps, args.root, args.tag, args.trigger, args.archive)
+    q = run_ingest_once(dumps, args.root, args.tag, args.trigger, args.archive, args.store)
     if args.trigger != AVAILABLE_NOW:
         q.awaitTermination()
 
