@@ -11,10 +11,11 @@ from datetime import datetime, timezone
 
 from tickerscope import schemas
 from tickerscope.operators.replay import replay_vs_live_frame
-from tickerscope.plans import publish
+from tickerscope.plans import kpi_job, publish
 from tickerscope.plans.ingest import run_dump_replay, run_live_ingest
 from tickerscope.plans.store import add_load, read_store, store_snapshot_ids
 from tickerscope.plans.upkeep import deduplicate_store
+from tickerscope.sources.csv_store import read_snapshots_csv
 from tickerscope.streaming.common import stream_files
 from tickerscope.streaming.intake import run_ingest_once
 from tickerscope.streaming.refresh import run_incremental_refresh
@@ -90,6 +91,21 @@ def test_refresh_on_an_interval_starts_empty_and_restarts(spark, scratch):
     assert len(stored_pairs(spark, f"{root}/store")) == 4
 
 
+def test_kpi_job_reads_csv_snapshots_in_plain_folders(spark, scratch):
+    root = os.path.join(scratch, "csv")
+    for name, rows in (("20260301_090000", "AAA,9,2026-03-01T09:00:00.123Z\n"),
+                       ("20260301_100000", "AAA,1,2026-03-01T10:00:00.123Z\nBBB,3,2026-03-01T10:00:00.123Z\n")):
+        os.makedirs(os.path.join(root, name))
+        with open(os.path.join(root, name, "part-0.csv"), "w") as f:
+            f.write("symbol,lastPrice,timestamp_ingestion\n" + rows)
+    assert sorted((r.batch_id, r.symbol) for r in read_snapshots_csv(spark, root).collect()) == [
+        ("20260301_090000", "AAA"), ("20260301_100000", "AAA"), ("20260301_100000", "BBB")]
+    kpi_job.main(["--store", root, "--store-format", "csv", "--out", f"{scratch}/out", "--option", "compression=gzip"])
+    stats, = publish.read_stats(spark, f"{scratch}/out").collect()
+    assert (stats.batch_id, stats.count_cryptos, stats.last_price_avg) == ("20260301_100000", 2, 2.0)
+    assert stats.current_timestamp.startswith("2026-03-01 10:00:00")
+
+
 def test_two_replays_of_one_snapshot_are_compared_apart(spark):
     close = int(FETCHED.timestamp() * 1000)
     found = [("20260301_100000", "AAA"), ("20260301_100000", "BBB"), ("20260305_100000_test", "AAA"),

@@ -19,8 +19,9 @@ from tickerscope.operators.kpis import kpi_history_frame, snapshot_kpis
 from tickerscope.operators.rankings import rank_by_volume, ranking_history_frame
 from tickerscope.operators.snapshots import newest_snapshot
 from tickerscope.plans import publish
-from tickerscope.plans.store import read_store, store_snapshot_ids
-from tickerscope.sources import tables
+from tickerscope.plans.store import PARTITION_PREFIX, read_store, store_snapshot_ids
+from tickerscope.sources import fs, tables
+from tickerscope.sources.csv_store import read_snapshots_csv
 from tickerscope.workspace import run_folder
 
 
@@ -95,22 +96,41 @@ def ranking_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_ranking_history(tables.tickers(spark, sf_dir), run_folder(spark, "ranking_history"))
 
 
+def newest_csv_snapshot(spark: SparkSession, root: str, exclude_replays: bool = False) -> tuple[str, DataFrame]:
+    """Id and rows of the newest CSV snapshot folder under ``root`` that holds data; only that folder is read."""
+    folders = {name.removeprefix(PARTITION_PREFIX): name for name, (_, size) in fs.folder_file_counts(spark, root).items()
+               if size > 0 and not name.startswith(("_", "."))}
+    ids = [i for i in folders if not (exclude_replays and i.endswith("_test"))]
+    if not ids:
+        raise FileNotFoundError(f"no snapshot in {root}")
+    newest = max(ids)
+    return newest, read_snapshots_csv(spark, f"{root.rstrip('/')}/{folders[newest]}").withColumn("batch_id", F.lit(newest))
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command-line entry point for a scheduler."""
     ap = argparse.ArgumentParser(description="Publish KPIs and rankings of the newest snapshot.")
-    ap.add_argument("--store", required=True, help="snapshot store (parquet, partitioned by batch_id)")
+    ap.add_argument("--store", required=True, help="snapshot store, one folder per snapshot")
+    ap.add_argument("--store-format", default="parquet", choices=["parquet", "csv"])
     ap.add_argument("--out", required=True, help="folder holding the stats, top_asc and top_desc tables")
     ap.add_argument("--created-at", default=None)
     ap.add_argument("--exclude-replays", action="store_true")
-    ap.add_argument("--mode", default="overwrite", choices=["overwrite", "append"])
-    ap.add_argument("--format", default="parquet")
+    ap.add_argument("--mode", default=None, choices=["overwrite", "append"],
+                    help="by default files are overwritten and connectors appended to")
+    ap.add_argument("--format", default="parquet", help="a file format or a connector")
+    ap.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="writer option; may be repeated")
     args = ap.parse_args(argv)
+    mode = args.mode or ("overwrite" if args.format in publish.FILE_FORMATS else "append")
+    options = dict(o.split("=", 1) for o in args.option)
     spark = SparkSession.builder.appName("tickerscope-kpi-job").getOrCreate()
-    ids = [i for i in store_snapshot_ids(spark, args.store) if not (args.exclude_replays and i.endswith("_test"))]
-    if not ids:
-        raise FileNotFoundError(f"no snapshot in {args.store}")
-    run_kpi_job(read_store(spark, args.store), args.out, args.created_at, args.exclude_replays, args.mode,
-                args.format, newest=max(ids)).show(truncate=False)
+    if args.store_format == "csv":
+        newest, rows = newest_csv_snapshot(spark, args.store, args.exclude_replays)
+    else:
+        ids = [i for i in store_snapshot_ids(spark, args.store) if not (args.exclude_replays and i.endswith("_test"))]
+        if not ids:
+            raise FileNotFoundError(f"no snapshot in {args.store}")
+        newest, rows = max(ids), read_store(spark, args.store)
+    run_kpi_job(rows, args.out, args.created_at, args.exclude_replays, mode, args.format, options, newest).show(truncate=False)
 
 
 if __name__ == "__main__":

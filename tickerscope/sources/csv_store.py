@@ -8,7 +8,8 @@ written quoted (``""``, Spark's default), so both survive the round trip.
 Reading binds columns by header name, never by position: every file's
 header line is read first, files are grouped by header, each group is read
 with its own header, and the groups are combined by name, so folders with
-an extra or a missing column still load (missing columns as NULL).
+an extra or a missing column still load (missing columns as NULL). Snapshot
+folders may be named ``batch_id=<id>`` or just ``<id>``.
 """
 
 from __future__ import annotations
@@ -83,12 +84,12 @@ def _header(spark: SparkSession, path: str) -> str:
 
 def read_snapshots_csv(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every snapshot folder under ``root``, columns bound by header name."""
-    groups: dict[str, list[str]] = {}
+    groups: dict[tuple[str, bool], list[str]] = {}
     files = _data_files(spark, root)
     # Header lines are read concurrently; each read fetches only the first line of one file.
     with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
         for path, header in zip(files, pool.map(lambda f: _header(spark, f), files)):
-            groups.setdefault(header, []).append(path)
+            groups.setdefault((header, "/batch_id=" in path), []).append(path)
     types = dict(schemas.STORE_FIELDS)
     parts = []
     for files in groups.values():
@@ -98,8 +99,11 @@ def read_snapshots_csv(spark: SparkSession, root: str) -> DataFrame:
             if name in df.columns:
                 c = F.when(F.col(name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(name))
                 if name == "timestamp_ingestion":
-                    c = F.try_to_timestamp(c, F.lit(CSV_OPTIONS["timestampFormat"]))
+                    # Other writers keep fewer digits of a second.
+                    c = F.coalesce(F.try_to_timestamp(c, F.lit(CSV_OPTIONS["timestampFormat"])), F.try_to_timestamp(c))
                 cols.append(c.cast(types[name]).alias(name))
+            elif name == "batch_id":
+                cols.append(F.regexp_extract("_metadata.file_path", r"/(?:batch_id=)?([^/]+)/[^/]+$", 1).alias(name))
             else:
                 cols.append(F.lit(None).cast(types[name]).alias(name))
         parts.append(df.select(*cols))
