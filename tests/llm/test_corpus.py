@@ -101,6 +101,13 @@ def test_texts_with_similar_shingles_share_a_component(docs, width, percent):
     assert as_set(found) == sorted(((i, len(s), root[i]) for i, s in sets), key=repr)
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(None, text), (7, text + " end"), (4, text), (4, text), (9, text), (None, other), (None, other), (5, None), (6, "")]
+    kept = shingle_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert as_set(kept) == sorted([(4, text), (None, other), (5, None), (6, "")], key=repr)
+
+
 def test_near_equal_vectors_are_linked_within_a_label(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(6, 16))

@@ -22,9 +22,10 @@ def docs(spark):
 def test_filters_return_the_columns_of_their_documents(docs, rows):
     docs = docs.limit(rows)
     items = docs.select(F.lit(1).alias("item_id"), F.lit("not in any text").alias("text"))
-    for out in (language.in_known_language(docs), shingle_join.one_of_each_group(docs),
-                decontaminate.without_benchmark(docs, items)):
+    for out in (language.in_known_language(docs), decontaminate.without_benchmark(docs, items)):
         assert out.columns == docs.columns and out.count() == rows
+    distinct = shingle_join.one_of_each_group(docs)
+    assert distinct.columns == docs.columns and sorted(r.doc_id for r in distinct.collect()) == [1, 2, 3][:rows]
     mixed = mixing.repeat_to_targets(docs)
     assert mixed.columns == docs.columns and (mixed.count() > 0) == (rows > 0)
     assert sharding.curve_sharded(docs).count() == rows
