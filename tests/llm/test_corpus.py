@@ -184,3 +184,27 @@ def test_licence_notices_are_told_from_prose(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.licence for r in licenses.licence_notices(docs, *licenses.train(docs)).collect()}
     assert found == {61: "mit", 62: "apache-2.0"}
+
+
+def test_licences_in_long_paragraphs_and_of_other_families(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choices("aeioustrn", k=5)) for _ in range(n))
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License "
+           "as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    apache = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+              "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0")
+    mit = ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files '
+           '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+           "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so")
+    stated = [(mit, "mit"), (apache, "apache-2.0"), (gpl.format("", 3).replace("\n", " "), "gpl-3.0"), (gpl.format("", 3), "gpl-3.0"),
+              (f"{prose(11)} is released under the MIT License", "mit"), (f"{prose(60)} Released under the MIT License. {prose(60)}", "mit"),
+              (f"{prose(40)} Licensed under CC BY-NC 4.0. {prose(40)}", "cc-by-nc-4.0")]
+    others = [gpl.format("", 2), gpl.format("Lesser ", 3), gpl.format("Affero ", 3).replace("\n", " "), "Licensed under CC BY 4.0.",
+              "Licensed under CC BY-NC-SA 4.0.", "Licensed under the Mozilla Public License, Version 2.0.", "Licensed under the Apache License, Version 1.1."]
+    texts = [t for t, _ in stated] + others
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, "\n".join(prose(12) for _ in range(10))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {}
+    for r in licenses.licence_notices(docs, *licenses.train(docs)).where("licence != 'unknown'").collect():
+        found.setdefault(r.doc_id, set()).add(r.licence)
+    assert found == {i: {family} for i, (_, family) in enumerate(stated)}
