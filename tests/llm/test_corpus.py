@@ -208,3 +208,9 @@ def test_licences_in_long_paragraphs_and_of_other_families(spark):
     for r in licenses.licence_notices(docs, *licenses.train(docs)).where("licence != 'unknown'").collect():
         found.setdefault(r.doc_id, set()).add(r.licence)
     assert found == {i: {family} for i, (_, family) in enumerate(stated)}
+
+
+def test_word_pairs_reach_to_the_end_of_a_long_text(spark):
+    own = F.concat(F.array_repeat(F.lit("a"), 1_000_001), F.array(F.lit("b"), F.lit("c")))
+    grams = spark.range(1).select(own.alias("own")).select(licenses.word_grams(F.col("own")).alias("grams")).first().grams
+    assert sorted(grams) == ["a", "a a", "a b", "b", "b c", "c"]
