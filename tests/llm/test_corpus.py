@@ -98,7 +98,15 @@ def test_texts_with_similar_shingles_share_a_component(docs, width, percent):
     links = [(a, b) for (a, x), (b, y) in itertools.combinations(sets, 2) if x and 100 * len(x & y) >= percent * len(x | y)]
     root = roots([i for i, _ in sets], links)
     found = shingle_join.similar_documents(docs.where("doc_id is not null"), width, percent)
-    assert as_set(found) == sorted(((i, len(s), root[i]) for i, s in sets), key=repr)
+    linked = [sum(1 for k, (_, y) in enumerate(sets) if k != at and x and 100 * len(x & y) >= percent * len(x | y)) for at, (_, x) in enumerate(sets)]
+    assert as_set(found) == sorted(((i, len(s), n, root[i]) for (i, s), n in zip(sets, linked)), key=repr)
+
+
+def test_every_link_of_a_group_is_counted(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(words + [f"end{i}"] * (i > 0))) for i in range(6)] + [(9, " ".join(words)), (9, "other text"), (None, " ".join(words))]
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_shingles", "n_links")
+    assert as_set(found) == sorted([(0, 196, 6), (9, 196, 6), (9, 1, 0), (None, 196, 0)] + [(i, 197, 6) for i in range(1, 6)], key=repr)
 
 
 def test_one_row_of_each_group_of_copies_stays(spark):
