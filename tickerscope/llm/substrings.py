@@ -1,8 +1,7 @@
-"""Removing word sequences that occurred before, by factoring documents against what precedes them.
+"""Removing word sequences that occurred before, by joining runs of words with their first occurrence.
 
-Every run of twenty words has one place in the reference, its first start in the corpus. A document is
-factored greedily: a factor goes on as long as each of its runs has an earlier first start, and a run
-across the boundary of two factors is looked up like any other. All factors together are what repeats.
+Every run of twenty words has one place in the reference, its first start in the corpus. Each run of a
+document is hashed and looked up there; the words of all runs with an earlier first start are what repeats.
 The reference is spread over the cluster by run; only runs with a repeated anchor are looked up at all.
 """
 
@@ -56,7 +55,7 @@ def earlier_runs(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_words, kept`` for each row of ``docs`` (``doc_id, text``): the words outside all factors.
+    """``doc_id, n_words, kept`` for each row of ``docs`` (``doc_id, text``): the words outside all repeated runs.
 
     The order of the corpus is by doc_id, null first, then by place in the text. Rows with the same
     doc_id are at one place of this order: neither is earlier. Null texts have no words.
