@@ -79,10 +79,12 @@ def near_words(words: DataFrame) -> DataFrame:
         return words.select("word", "n", F.explode(F.array(*signatures(F.col("word"), number, changed, shorter))).alias("signature"))
 
     length = F.length("word")
+    joined = lambda one, other: one.alias("one").join(other.alias("other"), F.col("one.signature") == F.col("other.signature")).select(
+        "one.word", "one.n", F.col("other.word").alias("near"), F.col("other.n").alias("near_n"))
+    # Both sides are the same rows under the same names, so Spark shuffles them once.
     replaced = keyed(2, 4, length)
-    other = lambda df: df.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "signature")
-    equally_long = replaced.join(other(replaced), "signature").where("word < near")
-    longer = keyed(1, 2, length).join(other(keyed(1, 2, length - 1)), "signature")
+    equally_long = joined(replaced, replaced).where("word < near")
+    longer = joined(keyed(1, 2, length), keyed(1, 2, length - 1))
     found = equally_long.unionByName(longer).where(F.levenshtein("word", "near", 1) == 1)
     pairs = found.groupBy("word", "near").agg(F.first("n").alias("n"), F.first("near_n").alias("near_n"))
     both = F.array(F.struct("word", "n", "near", "near_n"), F.struct(
