@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["tickers", "payloads", "dump_files", "snapshot_listing"]
+TABLES = ["tickers", "payloads", "dump_files", "snapshot_listing", "pairs", "snapshot_files"]
 
 
 def data_dir(scale: str) -> str:

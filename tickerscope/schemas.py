@@ -68,11 +68,26 @@ SNAPSHOT_LISTING = T.StructType([
     T.StructField("modified_at", T.TimestampType(), True),
 ])
 
+PAIRS = T.StructType([
+    T.StructField("symbol", T.StringType(), True),
+    T.StructField("base_asset", T.StringType(), True),
+    T.StructField("quote_asset", T.StringType(), True),
+])
+
+SNAPSHOT_FILES = T.StructType([
+    T.StructField("path", T.StringType(), True),
+    T.StructField("modified_at", T.TimestampType(), True),
+    T.StructField("size_bytes", T.LongType(), True),
+    T.StructField("content", T.StringType(), True),
+])
+
 TABLES = {
     "tickers": TICKERS,
     "payloads": PAYLOADS,
     "dump_files": DUMP_FILES,
     "snapshot_listing": SNAPSHOT_LISTING,
+    "pairs": PAIRS,
+    "snapshot_files": SNAPSHOT_FILES,
 }
 
 # Published results.

@@ -33,5 +33,13 @@ def snapshot_listing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "snapshot_listing")
 
 
+def pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "pairs")
+
+
+def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "snapshot_files")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, path)
