@@ -124,3 +124,27 @@ def test_rebuilt_store_takes_each_snapshot_from_one_source(spark, scratch, scale
     assert read_store(spark, f"{scratch}/store").count() == sum(e[2] for e in expected.values())
     rejects = spark.read.parquet(f"{scratch}/quarantine/payloads")
     assert rejects.count() == ingest.rejected_payloads(args[0]).count() > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_differences_between_old_folders_and_raw_responses(spark, scale):
+    folder = data_dir(scale)
+    old: dict = {}
+    raw: dict = {}
+    for side, rows in ((old, history.csv_history_import(spark, folder)),
+                       (raw, ingest.live_ingest(spark, folder)), (raw, ingest.dump_replay_ingest(spark, folder))):
+        for r in rows.collect():
+            pair = side.setdefault(r["batch_id"], {}).setdefault(r["symbol"], {n: set() for n in schemas.TICKER_NAMES})
+            for n in schemas.TICKER_NAMES:
+                pair[n].add(r[n])
+    headers = {r["batch_id"] for r in snapshot_text.data_files(tables.snapshot_files(spark, folder), history.FILES_ROOT).collect()}
+    expected = []
+    for batch in headers & set(raw):
+        mine, theirs = old.get(batch, {}), raw[batch]
+        for symbol in set(mine) | set(theirs):
+            if symbol not in mine or symbol not in theirs:
+                expected.append((batch, symbol, "extra" if symbol in mine else "missing", None))
+            elif fields_ := [n for n in sorted(schemas.TICKER_NAMES) if mine[symbol][n] != theirs[symbol][n]]:
+                expected.append((batch, symbol, "changed", fields_))
+    assert {e[2] for e in expected} >= {"changed"}
+    assert_same_rows(rows_of(history.csv_history_verify(spark, folder)), expected)

@@ -130,6 +130,10 @@ KPI_JOB_SQL = f"""
 SELECT *, CAST(NULL AS VARCHAR) AS created_at
 FROM ({_kpi_select("(SELECT * FROM tickers WHERE batch_id = (SELECT max(batch_id) FROM tickers))")})"""
 
+KPI_JOB_LIVE_ONLY_SQL = f"""
+SELECT *, CAST(NULL AS VARCHAR) AS created_at
+FROM ({_kpi_select("(SELECT * FROM tickers WHERE batch_id = (SELECT max(batch_id) FROM tickers WHERE right(batch_id, 5) <> '_test'))")})"""
+
 DAILY_KPIS_SQL = f"""
 SELECT left(batch_id, 4) || '-' || substr(batch_id, 5, 2) || '-' || substr(batch_id, 7, 2) AS day, k.*
 FROM ({_kpi_select('''(SELECT * FROM tickers WHERE batch_id IN

@@ -116,6 +116,37 @@ def store_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
                          run_folder(spark, "store_rebuild"), FILES_ROOT)
 
 
+def differing_pairs(old: DataFrame, raw: DataFrame) -> DataFrame:
+    """Pairs of each snapshot whose distinct field values differ between ``old`` and ``raw`` store rows.
+
+    Both sides are taken apart into single values, which combine within each task, so a pair polled very often
+    in one snapshot is no burden. NULL and empty text differ; a NULL symbol is a symbol of its own.
+    """
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        each = F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).cast("string").alias("value")) for n in schemas.TICKER_NAMES])
+        return rows.select("batch_id", "symbol", F.explode(each).alias("one"), F.lit(side).alias("side"))
+
+    found = (values(old, "old").unionByName(values(raw, "raw")).groupBy("batch_id", "symbol", "one")
+             .agg(F.bool_or(F.col("side") == "old").alias("in_old"), F.bool_or(F.col("side") == "raw").alias("in_raw")))
+    unlike = F.sort_array(F.collect_set(F.when(F.col("in_old") != F.col("in_raw"), F.col("one.field"))))
+    sides = found.groupBy("batch_id", "symbol").agg(F.bool_or("in_old").alias("in_old"), F.bool_or("in_raw").alias("in_raw"), unlike.alias("fields"))
+    status = F.when(~F.col("in_old"), "missing").when(~F.col("in_raw"), "extra").otherwise("changed")
+    return sides.where(F.size("fields") > 0).select(
+        "batch_id", "symbol", status.alias("status"), F.when(F.col("in_old") & F.col("in_raw"), F.col("fields")).alias("fields"))
+
+
+def verify_history(files: DataFrame, payloads: DataFrame, dumps: DataFrame, root: str | None = None, tag: str = DEFAULT_TAG) -> DataFrame:
+    """Where old snapshot folders disagree with the raw responses still kept, for snapshots that have both."""
+    data = data_files(files, root)
+    raw = stamped_rows(payloads).unionByName(replay_rows(newest_dump_versions(dumps), tag))
+    old = snapshot_rows(data).join(raw.select("batch_id").distinct(), "batch_id", "left_semi")
+    return differing_pairs(old, raw.join(data.select("batch_id").distinct(), "batch_id", "left_semi"))
+
+
+def csv_history_verify(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return verify_history(tables.snapshot_files(spark, sf_dir), tables.payloads(spark, sf_dir), tables.dump_files(spark, sf_dir), FILES_ROOT)
+
+
 def main(argv: list[str] | None = None) -> None:
     """Import delimited snapshot folders into a store, or run the KPI job on the newest of them."""
     ap = argparse.ArgumentParser(description=main.__doc__)

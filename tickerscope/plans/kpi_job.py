@@ -59,6 +59,11 @@ def kpi_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_kpi_job(tables.tickers(spark, sf_dir), run_folder(spark, "kpi_job"))
 
 
+def kpi_job_live_only(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """KPI job of the newest live snapshot: a late replay never becomes the published newest."""
+    return run_kpi_job(tables.tickers(spark, sf_dir), run_folder(spark, "kpi_job_live_only"), exclude_replays=True)
+
+
 def publish_history(tickers: DataFrame, out_root: str, exclude_replays: bool = False, mode: str = "overwrite",
                     fmt: str = "parquet") -> DataFrame:
     """Recompute and publish KPIs of every snapshot; return them."""
