@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerscope import schemas
+from tickerscope.functions.payload import body_status
 from tickerscope.operators import kpis, rankings
-from tickerscope.operators.quality import price_outcome
+from tickerscope.operators.quality import price_outcome, stale_rows_frame, ticker_validate_frame
 
 TS = datetime(2025, 1, 1, 10, 0, 0, tzinfo=timezone.utc)
 TS_FRACTION = datetime(2025, 1, 1, 10, 0, 0, 120000, tzinfo=timezone.utc)
@@ -100,3 +101,17 @@ def test_number_text_reading(spark):
     assert got[".5"][0] == 0.5 and got["5."][0] == 5.0
     assert got[None] == (None, "null")
     assert got["0.00000000"] == (0.0, "zero")
+
+
+def test_times_and_ids_at_the_ends_of_their_range(spark):
+    most = 2 ** 63 - 1
+    values = {"batch_id": "b", "symbol": "A", "timestamp_ingestion": TS, "closeTime": -most, "openTime": most, "lastId": most, "firstId": -most, "count": 1}
+    rows = spark.createDataFrame([tuple(values.get(n) for n in schemas.STORE_COLUMNS)], schemas.TICKERS)
+    assert stale_rows_frame(rows).first().stale_rows == 1
+    assert {r.rule for r in ticker_validate_frame(rows).collect()} == {"window_not_24h", "trade_ids"}
+
+
+def test_names_that_are_no_json_values_are_refused(spark):
+    bodies = {"[NaN]": "not_array", '[{"lastPrice":NaN}]': "not_array", "[-Infinity]": "not_array", '["NaN"]': "accepted", "[1] NaN": "accepted"}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.status for r in df.select("body", body_status(None, F.col("body")).alias("status")).collect()} == bodies

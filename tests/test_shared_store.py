@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from tickerscope import schemas
 from tickerscope.operators.replay import replay_vs_live_frame
 from tickerscope.plans import kpi_job, publish
-from tickerscope.plans.ingest import run_dump_replay, run_live_ingest
+from tickerscope.plans.ingest import run_dump_replay, run_hourly_cycle, run_live_ingest
 from tickerscope.plans.store import add_load, read_store, store_snapshot_ids
 from tickerscope.plans.upkeep import deduplicate_store
 from tickerscope.sources.csv_store import read_snapshots_csv
@@ -94,12 +94,13 @@ def test_refresh_on_an_interval_starts_empty_and_restarts(spark, scratch):
 def test_kpi_job_reads_csv_snapshots_in_plain_folders(spark, scratch):
     root = os.path.join(scratch, "csv")
     for name, rows in (("20260301_090000", "AAA,9,2026-03-01T09:00:00.123Z\n"),
-                       ("20260301_100000", "AAA,1,2026-03-01T10:00:00.123Z\nBBB,3,2026-03-01T10:00:00.123Z\n")):
+                       ("20260301_100000", "AAA,1,2026-03-01T10:00:00.123Z\nBBB,3,2026-03-01T10:00:00.123Z\n"),
+                       ("old_backup", "CCC,9,\n")):
         os.makedirs(os.path.join(root, name))
         with open(os.path.join(root, name, "part-0.csv"), "w") as f:
             f.write("symbol,lastPrice,timestamp_ingestion\n" + rows)
     assert sorted((r.batch_id, r.symbol) for r in read_snapshots_csv(spark, root).collect()) == [
-        ("20260301_090000", "AAA"), ("20260301_100000", "AAA"), ("20260301_100000", "BBB")]
+        ("20260301_090000", "AAA"), ("20260301_100000", "AAA"), ("20260301_100000", "BBB"), ("old_backup", "CCC")]
     kpi_job.main(["--store", root, "--store-format", "csv", "--out", f"{scratch}/out", "--option", "compression=gzip"])
     stats, = publish.read_stats(spark, f"{scratch}/out").collect()
     assert (stats.batch_id, stats.count_cryptos, stats.last_price_avg) == ("20260301_100000", 2, 2.0)
@@ -115,3 +116,12 @@ def test_two_replays_of_one_snapshot_are_compared_apart(spark):
     out = replay_vs_live_frame(spark.createDataFrame(rows, schemas.TICKERS)).collect()
     assert {r.replay_batch_id: (r.matched_pairs, r.only_in_live) for r in out} == {
         "20260305_100000_test": (1, 1), "20260306_100000_test": (2, 0)}
+
+
+def test_an_hourly_cycle_that_runs_again_stores_its_fetch_once(spark, scratch):
+    # Made-up responses: two equal deliveries, which both count, and a failed attempt.
+    fetch = responses(spark, (1, "20260301_100000", {"AAA": "1"}), (2, "20260301_100000", {"AAA": "1"}), (3, "20260301_100000", None))
+    for _ in range(2):
+        run_hourly_cycle(fetch, f"{scratch}/store", f"{scratch}/quarantine", f"{scratch}/out")
+        assert stored_pairs(spark, f"{scratch}/store") == [("20260301_100000", "AAA")] * 2
+        assert [r.payload_id for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [3]

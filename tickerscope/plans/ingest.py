@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickerscope import schemas
 from tickerscope.functions.timefmt import snapshot_id_text, utc_date_text
 from tickerscope.plans.kpi_job import run_kpi_job
-from tickerscope.plans.store import read_store, write_store
+from tickerscope.plans.store import add_load, read_store, write_store
 from tickerscope.sources import fs, tables
 from tickerscope.sources.payloads import (
     decode_payloads, dump_status, newest_dump_versions, replay_rows, validate_payloads,
@@ -148,11 +148,23 @@ def dump_replay_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_store(spark, f"{root}/store")
 
 
+def add_fetch(payloads: DataFrame, store_root: str, quarantine_root: str) -> None:
+    """Add the responses of one fetch, each as a load named after it, so that a rerun adds nothing.
+
+    A fetch has a handful of responses: its retries and repeated deliveries, which all count.
+    """
+    for status, rows, root, partition in (("accepted", stamped_rows, store_root, "batch_id"), (None, rejected_payloads, quarantine_root, "day")):
+        known = validate_payloads(payloads)
+        known = known.where(F.col("status") == status) if status else known.where(F.col("status") != "accepted")
+        for r in known.select("payload_id").distinct().collect():
+            add_load(rows(payloads.where(F.col("payload_id") == r["payload_id"])), root, f"payload-{r['payload_id']}", partition)
+
+
 def run_hourly_cycle(payloads: DataFrame, store_root: str, quarantine_root: str, out_root: str,
                      created_at: str | None = None, base: DataFrame | None = None) -> DataFrame:
     """Ingest the newest fetch, then publish KPIs of the newest stored snapshot.
 
-    New rows are appended under ``store_root``; the KPI job reads that
+    New rows are added under ``store_root``, once however often the cycle runs; the KPI job reads that
     store, plus ``base`` when the earlier history lives in another
     (read-only) table. When no payload of the cycle's fetch is accepted
     nothing is written and :class:`NothingAccepted` is raised.
@@ -164,7 +176,7 @@ def run_hourly_cycle(payloads: DataFrame, store_root: str, quarantine_root: str,
     mine = payloads.where(F.col("batch_id") == F.lit(cycle))
     if validate_payloads(mine).where(F.col("status") == "accepted").isEmpty():
         raise NothingAccepted(f"no accepted response for {cycle}")
-    run_live_ingest(mine, store_root, quarantine_root)
+    add_fetch(mine, store_root, quarantine_root)
     after = read_store(spark, store_root)
     if base is not None:
         after = base.select(*schemas.STORE_COLUMNS).unionByName(after)

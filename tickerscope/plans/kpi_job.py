@@ -10,11 +10,13 @@ written even for an empty snapshot; an empty ranking writes no rows.
 from __future__ import annotations
 
 import argparse
+import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerscope.functions.timefmt import ID_PATTERN
 from tickerscope.operators.kpis import kpi_history_frame, snapshot_kpis
 from tickerscope.operators.rankings import rank_by_volume, ranking_history_frame
 from tickerscope.operators.snapshots import newest_snapshot
@@ -102,9 +104,12 @@ def ranking_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def newest_csv_snapshot(spark: SparkSession, root: str, exclude_replays: bool = False) -> tuple[str, DataFrame]:
-    """Id and rows of the newest CSV snapshot folder under ``root`` that holds data; only that folder is read."""
+    """Id and rows of the newest CSV snapshot folder under ``root`` that holds data; only that folder is read.
+
+    Folders not named after a snapshot, such as a backup beside them, are no snapshots.
+    """
     folders = {name.removeprefix(PARTITION_PREFIX): name for name, (_, size) in fs.folder_file_counts(spark, root).items()
-               if size > 0 and not name.startswith(("_", "."))}
+               if size > 0 and re.match(ID_PATTERN, name.removeprefix(PARTITION_PREFIX))}
     ids = [i for i in folders if not (exclude_replays and i.endswith("_test"))]
     if not ids:
         raise FileNotFoundError(f"no snapshot in {root}")

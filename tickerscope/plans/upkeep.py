@@ -36,11 +36,14 @@ def deduplicate_store(spark: SparkSession, store_root: str, staging_root: str) -
 
 
 def history_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The history as a store partitioned by ``batch_id``, its snapshots with repeated rows rewritten without them."""
-    root = run_folder(spark, "history_dedup")
-    write_store(tables.tickers(spark, sf_dir), f"{root}/store")
-    deduplicate_store(spark, f"{root}/store", f"{root}/staging")
-    return read_store(spark, f"{root}/store")
+    """The history as a store partitioned by ``batch_id``, without exact repeated rows.
+
+    Only snapshots that hold repeats are shuffled to remove them; all are written once.
+    """
+    store, rows = f"{run_folder(spark, 'history_dedup')}/store", tables.tickers(spark, sf_dir)
+    repeats = F.col("batch_id").isin(snapshots_with_repeats(rows))
+    write_store(rows.where(~repeats).unionByName(rows.where(repeats).dropDuplicates()), store)
+    return read_store(spark, store)
 
 
 def run_ticker_validate(tickers: DataFrame, quarantine_root: str) -> DataFrame:

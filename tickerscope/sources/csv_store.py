@@ -5,23 +5,24 @@ RFC 4180; multi-line values quoted) and timestamps with microseconds. A
 value that is NULL is written unquoted and empty, an empty string is
 written quoted (``""``, Spark's default), so both survive the round trip.
 
-Reading binds columns by header name, never by position: every file's
-header line is read first, files are grouped by header, each group is read
-with its own header, and the groups are combined by name, so folders with
-an extra or a missing column still load (missing columns as NULL). Snapshot
-folders may be named ``batch_id=<id>`` or just ``<id>``.
+Reading binds columns by header name, never by position: a first scan finds
+every file's header line, and each row is then bound by the header of its
+file, so folders with an extra or a missing column still load (missing
+columns as NULL). Snapshot folders may be named ``batch_id=<id>`` or just
+``<id>``.
 """
 
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerscope import schemas
 from tickerscope.sources import tables
+from tickerscope.sources.snapshot_text import FIELD, plain
 from tickerscope.workspace import run_folder
 
 CSV_OPTIONS = {
@@ -42,7 +43,6 @@ CSV_OPTIONS = {
 # empty strings.
 EMPTY_MARKER = "\u0000empty\u0000"
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARKER}
-HEADER_READERS = 16
 log = logging.getLogger("tickerscope.csv_store")
 
 
@@ -56,63 +56,52 @@ def write_snapshots_csv(rows: DataFrame, root: str) -> int:
     return int(obs.get["rows"])
 
 
-def _data_files(spark: SparkSession, root: str) -> list[str]:
-    """Data files under ``root``, listed by Spark's parallel file index (no content is read)."""
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-              .where(F.col("length") > 0).select("path"))
-    base = root.rstrip("/").split(":", 1)[-1]
+def file_headers(spark: SparkSession, root: str) -> DataFrame:
+    """``file``, ``names`` and ``at`` for every file under ``root``: its header and where it has each stored column.
 
-    def hidden(path: str) -> bool:
-        rel = path.split(":", 1)[-1]
-        rel = rel[rel.find(base) + len(base):] if base in rel else rel
-        return any(part.startswith(("_", ".")) for part in rel.split("/") if part)
+    The first lines are found by the tasks that scan the files, so neither file names nor headers pass
+    through the driver.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(root).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value",
+        F.monotonically_increasing_id().alias("line")).where("start = 0")
+    names = F.transform(F.regexp_extract_all(F.min_by("value", "line"), F.lit(FIELD), F.lit(1)), plain)
+    each = lines.groupBy("file").agg(names.alias("names"))
+    return each.select("file", "names", F.struct(*[(F.array_position("names", n) - 1).cast("int").alias(n)
+                                                   for n in schemas.STORE_COLUMNS]).alias("at"))
 
-    return [p for p in (r["path"] for r in listed.collect()) if not hidden(p)]
 
-
-def _header(spark: SparkSession, path: str) -> str:
-    """First line of a text file (only that line is read)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
+def folder_id(file: Column) -> Column:
+    """The snapshot id in a file's path: its folder's name, with or without ``batch_id=`` in front."""
+    name = F.replace(F.regexp_extract(file, r"/(?:batch_id=)?([^/]+)/[^/]+$", 1), F.lit("+"), F.lit("%2B"))
+    # A partition's name is escaped, and so is a path.
+    return F.url_decode(F.replace(F.url_decode(name), F.lit("+"), F.lit("%2B")))
 
 
 def read_snapshots_csv(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every snapshot folder under ``root``, columns bound by header name."""
-    groups: dict[tuple[str, bool], list[str]] = {}
-    files = _data_files(spark, root)
-    # Header lines are read concurrently; each read fetches only the first line of one file.
-    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
-        for path, header in zip(files, pool.map(lambda f: _header(spark, f), files)):
-            groups.setdefault((header, "/batch_id=" in path), []).append(path)
-    types = dict(schemas.STORE_FIELDS)
-    parts = []
-    for files in groups.values():
-        df = spark.read.options(**READ_OPTIONS).option("basePath", root).csv(files)
-        cols = []
-        for name in schemas.STORE_COLUMNS:
-            if name in df.columns:
-                c = F.when(F.col(name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(name))
-                if name == "timestamp_ingestion":
-                    # Other writers keep fewer digits of a second.
-                    c = F.coalesce(F.try_to_timestamp(c, F.lit(CSV_OPTIONS["timestampFormat"])), F.try_to_timestamp(c))
-                cols.append(c.cast(types[name]).alias(name))
-            elif name == "batch_id":
-                cols.append(F.regexp_extract("_metadata.file_path", r"/(?:batch_id=)?([^/]+)/[^/]+$", 1).alias(name))
-            else:
-                cols.append(F.lit(None).cast(types[name]).alias(name))
-        parts.append(df.select(*cols))
-    if not parts:
+    headers = file_headers(spark, root)
+    width = headers.agg(F.max(F.size("names"))).first()[0]
+    if width is None:
         return spark.createDataFrame([], schemas.TICKERS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fields = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
+    rows = (spark.read.schema(fields).options(**READ_OPTIONS).option("header", "false").option("recursiveFileLookup", "true").csv(root)
+            .select(F.array(*fields.fieldNames()).alias("fields"), F.col("_metadata.file_path").alias("file")).join(headers, "file"))
+    named = F.size("names")
+    rows = rows.where(~F.slice("fields", F.lit(1), named).eqNullSafe(F.slice("names", F.lit(1), F.least(named, F.lit(width)))))
+    types = dict(schemas.STORE_FIELDS)
+
+    def value(name: str) -> Column:
+        own = F.get("fields", F.col(f"at.{name}"))
+        c = F.when(own == EMPTY_MARKER, F.lit("")).otherwise(own)
+        if name == "timestamp_ingestion":
+            # Other writers keep fewer digits of a second.
+            c = F.coalesce(F.try_to_timestamp(c, F.lit(CSV_OPTIONS["timestampFormat"])), F.try_to_timestamp(c))
+        elif name == "batch_id":
+            c = F.when(F.col("at.batch_id") >= 0, c).otherwise(folder_id(F.col("file")))
+        return c.cast(types[name]).alias(name)
+
+    return rows.select(*[value(n) for n in schemas.STORE_COLUMNS])
 
 
 def roundtrip(rows: DataFrame, root: str) -> tuple[DataFrame, int]:
