@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerscope.sources import fs
 from tickerscope.workspace import run_folder
 
 
@@ -20,3 +24,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def held(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """As :func:`stored`, for a table that is removed again after the block; its results must be stored by then."""
+    spark, path = df.sparkSession, run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs.delete(spark, path)
