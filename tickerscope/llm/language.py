@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.llm.tables import read, stored
+from tickerscope.llm.tables import read
 
 #: Documents per language that the scores are learned from, at most about this many.
 TRAINING_DOCS = 1500
@@ -44,6 +44,9 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 def letters_only(text: str | None) -> str:
     """Lower-cased words with one space before and after each; empty if there is no letter."""
     words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    # Signs such as fractions and circled numbers pass as word characters.
+    if not words.isascii() and not any(map(str.isalpha, words)):
+        return ""
     return f" {words} " if words else ""
 
 
@@ -219,8 +222,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that have no language, with ``lang`` set to the language found."""
-    spoken = stored(with_language(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN).groupBy("doc_id")
-                    .agg(F.first("lang_pred").alias("__lang")).withColumnRenamed("doc_id", "__id"), "language/spoken")
-    return (docs.join(spoken, F.col("doc_id").eqNullSafe(F.col("__id")))
-            .withColumn("lang", F.col("__lang")).select(*docs.columns))
+    """``docs`` without those that have no language, with ``lang`` set to the language found in each text."""
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs))
+
+    def spoken(texts: pd.Series) -> pd.Series:
+        texts = texts.tolist()
+        return pd.Series([f[0] for part in in_chunks(texts) for f in labelled_batch(shared.value, texts[part], SWITCH_PENALTY)], dtype=object)
+
+    # Not deterministic for Spark, so that it labels each text once and not again for the filter.
+    label = F.pandas_udf(spoken, "string").asNondeterministic()
+    return docs.withColumn("lang", label("text")).where(F.col("lang") != UNKNOWN).select(*docs.columns)
