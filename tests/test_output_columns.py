@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir
-from tickerscope.operators import kpis, latest, quality, rankings, replay, symbols
-from tickerscope.plans import current_state, ingest, kpi_job, upkeep
+from tickerscope.operators import candles, kpis, latest, quality, quotes, rankings, replay, symbols
+from tickerscope.plans import current_state, history, ingest, kpi_job, processed, upkeep
 from tickerscope.sources import csv_store, infer, listing, payloads
-from tickerscope.streaming import current, intake, publish, refresh
+from tickerscope.streaming import alerts, current, intake, publish, refresh
 
 QUERIES = {
     "kpi_summary": kpis.kpi_summary, "kpi_job": kpi_job.kpi_job, "top_by_volume": rankings.top_by_volume,
@@ -36,6 +36,20 @@ QUERIES = {
     "current_tickers_stream": current.current_tickers_stream, "kpi_history_stream": publish.kpi_history_stream,
     "incremental_refresh": refresh.incremental_refresh, "ingest_once": intake.ingest_once,
     "replay_vs_live": replay.replay_vs_live, "spread_audit": quality.spread_audit,
+    "csv_history_import": history.csv_history_import,
+    "csv_history_verify": history.csv_history_verify,
+    "csv_kpi_job": history.csv_kpi_job,
+    "store_rebuild": history.store_rebuild,
+    "kpi_job_live_only": kpi_job.kpi_job_live_only,
+    "quote_asset_kpis": quotes.quote_asset_kpis,
+    "usdt_volume_ranking": quotes.usdt_volume_ranking,
+    "daily_candles": candles.daily_candles,
+    "hourly_prices": candles.hourly_prices,
+    "market_index": candles.market_index,
+    "pair_risk": candles.pair_risk,
+    "trading_halts": candles.trading_halts,
+    "processed_history": processed.processed_history,
+    "price_swing_alerts": alerts.price_swing_alerts,
 }
 
 COLUMNS = {
@@ -87,6 +101,20 @@ COLUMNS = {
     "ingest_once": "file_path string, modified_at timestamp, batch_id string, status string, rows bigint",
     "replay_vs_live": "replay_batch_id string, live_batch_id string, dump_time timestamp, offset_seconds double, replay_rows bigint, live_rows bigint, matched_pairs bigint, only_in_replay bigint, only_in_live bigint, price_changed bigint, respelled bigint",
     "spread_audit": "batch_id string, rows bigint, crossed_books bigint, outside_range bigint, max_spread_pct double",
+    "csv_history_import": "batch_id string, askPrice string, askQty string, bidPrice string, bidQty string, closeTime bigint, count bigint, firstId bigint, highPrice string, lastId bigint, lastPrice string, lastQty string, lowPrice string, openPrice string, openTime bigint, prevClosePrice string, priceChange string, priceChangePercent string, quoteVolume string, symbol string, volume string, weightedAvgPrice string, timestamp_ingestion timestamp, batch_date string, source string",
+    "csv_history_verify": "batch_id string, symbol string, status string, fields array<string>",
+    "csv_kpi_job": "batch_id string, count_cryptos bigint, last_price_min double, last_price_max double, last_price_avg double, latest_ingestion string, created_at string",
+    "store_rebuild": "batch_id string, origin string, stored_rows bigint, count_cryptos bigint, last_price_min double, last_price_max double, last_price_avg double, latest_ingestion string",
+    "kpi_job_live_only": "batch_id string, count_cryptos bigint, last_price_min double, last_price_max double, last_price_avg double, latest_ingestion string, created_at string",
+    "quote_asset_kpis": "batch_id string, quote_asset string, count_cryptos bigint, last_price_min double, last_price_max double, last_price_avg double, latest_ingestion string",
+    "usdt_volume_ranking": "batch_id string, rank bigint, symbol string, quote_asset string, rate double, volume_usdt double",
+    "daily_candles": "symbol string, day string, open double, high double, low double, close double, polls bigint",
+    "hourly_prices": "symbol string, hour_end timestamp, price double, age_seconds double",
+    "market_index": "quote_asset string, day string, pairs_compared bigint, growth double, index_value double",
+    "pair_risk": "symbol string, quote_asset string, returns bigint, volatility double, beta double, max_drawdown double",
+    "trading_halts": "symbol string, from_batch_id string, to_batch_id string, snapshots bigint, resumed_batch_id string, price_before double, price_after double",
+    "processed_history": "symbol string, base_asset string, quote_asset string, openTime timestamp, closeTime timestamp, count bigint, firstId bigint, lastId bigint, askPrice double, askQty double, bidPrice double, bidQty double, highPrice double, lastPrice double, lastQty double, lowPrice double, openPrice double, prevClosePrice double, priceChange double, priceChangePercent double, quoteVolume double, volume double, weightedAvgPrice double, first_batch_id string, stored_rows bigint",
+    "price_swing_alerts": "symbol string, hour_start timestamp, low double, high double, swing double",
 }
 
 # The newest fetch of the smaller scales has no accepted response, so the cycle stops there by design.
