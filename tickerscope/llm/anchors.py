@@ -6,6 +6,7 @@ equal stretches of units choose the same ones, and stretches whose choice is uni
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerscope.llm.tables import stored
+from tickerscope.llm.tables import held, stored
 
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -59,16 +60,46 @@ def marked_texts(texts: DataFrame, gram: int, window: int) -> DataFrame:
     """
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [chosen(rolling(units_of(u), gram), window - gram + 1)[1] for u in batch["units"]]
-            counts = [len(f) for f in found]
+            found = [np.unique(chosen(rolling(units_of(u), gram), window - gram + 1)[1], return_counts=True) for u in batch["units"]]
+            counts = [len(f) for f, _ in found]
             yield pd.DataFrame({"id": np.repeat(batch["doc_id"].astype("Int64").array, counts),
                                 "hash": np.repeat(batch["text_hash"].to_numpy(), counts),
-                                "print": np.concatenate([*found, np.empty(0, dtype=np.uint64)]).view(np.int64)})
+                                "print": np.concatenate([*(f for f, _ in found), np.empty(0, dtype=np.uint64)]).view(np.int64),
+                                "times": np.concatenate([*(n for _, n in found), np.empty(0, dtype=np.int64)]).astype(np.int32)})
 
-    each = (texts.select("doc_id", "text_hash", "units").mapInPandas(prints, "id long, hash long, print long")
-            .repartition("print"))
-    common = each.groupBy("print").agg(F.count("*").alias("places")).where("places > 1").select("print")
-    return stored(each.join(common, "print").groupBy("id", "hash").agg(F.collect_set("print").alias("marks")), "anchors/marks")
+    each = texts.select("doc_id", "text_hash", "units").mapInPandas(prints, "id long, hash long, print long, times int")
+    with held(each, "anchors/prints") as each:
+        # Counted before they are shuffled, so a hash that is everywhere arrives as one row a task.
+        common = each.groupBy("print").agg(F.sum("times").alias("places")).where("places > 1").select("print")
+        return stored(each.join(common, "print").groupBy("id", "hash").agg(F.collect_set("print").alias("marks")), "anchors/marks")
+
+
+def cuts(hashes: np.ndarray, gap: int) -> np.ndarray:
+    """Where to cut a text: about every ``gap`` places, by the hashes nearby alone, so equal stretches are cut alike."""
+    hits = np.flatnonzero(hashes < LARGEST // np.uint64(gap))
+    return hits[np.diff(hits, prepend=-gap) > gap // 8]
+
+
+def pieces(texts: DataFrame, gram: int, window: int, gap: int) -> DataFrame:
+    """``id, hash, at, piece, name`` for the parts of ``texts`` (``doc_id, text_hash, units, marks``) that may repeat.
+
+    Every window with its least hash among ``marks`` lies whole in one piece, the one in whose first units
+    it starts. ``piece`` holds the units' bytes, ``at`` its first unit's place and ``name`` its digest.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for doc_id, text_hash, value, marks in zip(batch["doc_id"].astype("Int64"), batch["text_hash"], batch["units"], batch["marks"]):
+                units = units_of(value)
+                hashes = rolling(units, gram)
+                starts = np.flatnonzero(np.isin(chosen(hashes, window - gram + 1)[0], np.asarray(marks, dtype=np.int64).view(np.uint64)))
+                part = np.searchsorted(cuts(hashes, gap), starts, "right")
+                for first, last in zip(starts[np.diff(part, prepend=-1) != 0], starts[np.diff(part, append=-1) != 0]):
+                    piece = units[first:last + window].tobytes()
+                    out.append((doc_id, text_hash, first, piece, hashlib.blake2b(piece, digest_size=16).digest()))
+            yield pd.DataFrame(out, columns=["id", "hash", "at", "piece", "name"]).astype({"id": "Int64"})
+
+    return texts.select("doc_id", "text_hash", "units", "marks").mapInPandas(cut, "id long, hash long, at int, piece binary, name binary")
 
 
 def units_of(value: object) -> np.ndarray:

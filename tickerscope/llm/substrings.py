@@ -1,8 +1,9 @@
-"""Removing word sequences that occurred before, by joining runs of words with their first occurrence.
+"""Removing word sequences that occurred before, by looking up pieces of texts at their first occurrence.
 
-Every run of twenty words has one place in the reference, its first start in the corpus. Each run of a
-document is hashed and looked up there; the words of all runs with an earlier first start are what repeats.
-The reference is spread over the cluster by run; only runs with a repeated anchor are looked up at all.
+Texts are cut into pieces where their words say so, each reaching nineteen words into the next. Every
+different piece is a block of the reference, placed where it first occurs: there a document that has it
+again copies it whole. Only inside the different pieces is each run of twenty words looked up by itself.
+Runs that follow each other make one span, across pieces too.
 """
 
 from __future__ import annotations
@@ -11,15 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.llm.anchors import BASES, chosen, marked_texts, rolling, units_of
-from tickerscope.llm.tables import read, stored
+from tickerscope.llm.anchors import BASES, marked_texts, pieces, rolling
+from tickerscope.llm.prefilter import may_match, possible_matches
+from tickerscope.llm.tables import held, read, stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 20
 GRAM = 5
+#: About how many words lie between two cuts.
+GAP = 64
 
 
 def with_words(docs: DataFrame, *more: str) -> DataFrame:
@@ -27,31 +31,51 @@ def with_words(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(F.lit("text"), "text").alias("text_hash"), words.alias("words"), *more)
 
 
-def marked_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Start and name of each run of words whose anchor is repeated."""
+def runs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Place and two hashes of each run of words in pieces (``block, id, at, piece``)."""
     for batch in batches:
-        for doc_id, text_hash, units, marks in zip(batch["doc_id"].astype("Int64"), batch["text_hash"], batch["units"], batch["marks"]):
-            units = units_of(units)
-            least, _ = chosen(rolling(units, GRAM), WINDOW - GRAM + 1)
-            starts = np.flatnonzero(np.isin(least, np.asarray(marks, dtype=np.int64).view(np.uint64)))
-            names = [rolling(units, WINDOW, base)[starts].view(np.int64) for base in BASES]
-            yield pd.DataFrame({"id": pd.array([doc_id] * len(starts), dtype="Int64"), "hash": text_hash,
-                                "start": starts.astype(np.int32), "run": names[0], "run2": names[1]})
+        units = [np.frombuffer(piece, dtype=np.uint64) for piece in batch["piece"]]
+        counts = [len(u) - WINDOW + 1 for u in units]
+        offsets = np.concatenate([*(np.arange(n, dtype=np.int32) for n in counts), np.empty(0, dtype=np.int32)])
+        run, run2 = (np.concatenate([*(rolling(u, WINDOW, base) for u in units), np.empty(0, dtype=np.uint64)]).view(np.int64) for base in BASES)
+        yield pd.DataFrame({"block": np.repeat(batch["block"].to_numpy(), counts), "id": np.repeat(batch["id"].astype("Int64").array, counts),
+                            "start": np.repeat(batch["at"].to_numpy(), counts) + offsets, "offset": offsets, "run": run, "run2": run2})
+
+
+def spans(starts: str) -> Column:
+    """Runs of consecutive numbers in a sorted array, as ``first, last``."""
+    edge = lambda step: F.filter(starts, lambda s, i: F.coalesce(F.when(i + step >= 0, F.get(starts, i + step)) != s + step, F.lit(True)))
+    return F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))
 
 
 def earlier_runs(docs: DataFrame) -> DataFrame:
-    """``id, hash, starts``: where runs of twenty words begin that also begin earlier in the corpus."""
+    """``id, hash, spans``: where runs of twenty words begin that also begin earlier in the corpus.
+
+    A span holds the first and last of consecutive starts. Spans are in order and don't overlap.
+    """
     hashed = F.transform("words", lambda w: F.xxhash64(w)).alias("units")
     marks = marked_texts(with_words(docs).select("doc_id", "text_hash", hashed), GRAM, WINDOW)
-    texts = docs.select("doc_id", "text", F.xxhash64(F.lit("text"), "text").alias("text_hash"))
+    texts = possible_matches(docs.select("doc_id", "text", F.xxhash64(F.lit("text"), "text").alias("text_hash")),
+                             F.col("text_hash"), marks.select("hash"))
     # Texts are joined as they are: their word hashes take more than twice the room.
-    marked = (texts.join(marks, texts.doc_id.eqNullSafe(marks.id) & (texts.text_hash == marks.hash))
-              .dropDuplicates(["doc_id", "text_hash"]))
+    marked = texts.join(marks, texts.doc_id.eqNullSafe(marks.id) & (texts.text_hash == marks.hash))
     units = with_words(marked, "marks").select("doc_id", "text_hash", hashed, "marks")
-    runs = stored(units.mapInPandas(marked_runs, "id long, hash long, start int, run long, run2 long"), "substrings/runs")
-    reference = runs.groupBy("run", "run2").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return stored(runs.join(reference, ["run", "run2"]).where(F.struct("id", "start") > F.col("first"))
-                  .groupBy("id", "hash").agg(F.array_sort(F.collect_set("start")).alias("starts")), "substrings/starts")
+    with held(pieces(units, GRAM, WINDOW, GAP), "substrings/pieces") as found:
+        blocks = found.groupBy("name").agg(F.min(F.struct("id", "at", "piece")).alias("first"))
+        blocks = stored(blocks.select("name", "first.*").withColumn("block", F.monotonically_increasing_id()), "substrings/blocks")
+        places = stored(found.select("id", "hash", "at", "name", (F.length("piece") / 8 - WINDOW).cast("int").alias("more")), "substrings/places")
+    runs = blocks.select("block", "id", "at", "piece").mapInPandas(runs_of, "block long, id long, start int, offset int, run long, run2 long")
+    with held(runs, "substrings/runs") as runs:
+        reference = runs.groupBy("run", "run2").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+        later = (runs.join(reference, ["run", "run2"]).where(F.struct("id", "start") > F.col("first"))
+                 .groupBy("block").agg(F.array_sort(F.collect_set("offset")).alias("offsets")))
+        later = stored(later, "substrings/later")
+    known = blocks.select("name", "block", F.struct("id", "at").alias("first")).join(later, "block", "left")
+    whole = F.array(F.struct(F.col("at").alias("first"), (F.col("at") + F.col("more")).alias("last")))
+    inside = F.transform(spans("offsets"), lambda s: F.struct((s["first"] + F.col("at")).alias("first"), (s["last"] + F.col("at")).alias("last")))
+    return stored(places.join(known, "name").withColumn("spans", F.when(F.struct("id", "at") > F.col("first"), whole).otherwise(inside))
+                  .where("spans is not null").groupBy("id", "hash").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")),
+                  "substrings/spans")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -60,16 +84,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     The order of the corpus is by doc_id, null first, then by place in the text. Rows with the same
     doc_id are at one place of this order: neither is earlier. Null texts have no words.
     """
-    texts, runs = with_words(docs), earlier_runs(docs)
-    at = F.coalesce("starts", F.array().cast("array<int>"))
-    pieces = (texts.join(runs, texts.doc_id.eqNullSafe(runs.id) & (texts.text_hash == runs.hash), "left")
-              .select("doc_id", "words", F.size("words").alias("n"), at.alias("starts")))
-    # Between two starts, what the first run doesn't reach is kept; so are the words before and after all.
-    after = lambda i: F.when(i == 0, 0).otherwise(F.get("starts", i - 1) + WINDOW)
-    until = lambda i: F.coalesce(F.get("starts", i), F.col("n"))
-    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("starts")), lambda i: F.slice(
+    texts, runs = docs.select("doc_id", "text", F.xxhash64(F.lit("text"), "text").alias("text_hash")), earlier_runs(docs)
+    found = may_match(texts, F.col("text_hash"), runs.select("hash"))
+    repeating = found.where("__may").join(runs, texts.doc_id.eqNullSafe(runs.id) & (texts.text_hash == runs.hash), "left")
+    none = F.array().cast("array<struct<first: int, last: int>>")
+    # Texts without a repeat need no partner, so they stay where they were read.
+    both = repeating.select("doc_id", "text", F.coalesce("spans", none).alias("spans")).unionByName(
+        found.where("not __may").select("doc_id", "text", none.alias("spans")))
+    parts = with_words(both, "spans").select("doc_id", "words", F.size("words").alias("n"), "spans")
+    # Between two spans, what the first one's last run doesn't reach is kept; so are the words before and after all.
+    after = lambda i: F.when(i == 0, 0).otherwise(F.get("spans", i - 1)["last"] + WINDOW)
+    until = lambda i: F.coalesce(F.get("spans", i)["first"], F.col("n"))
+    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("spans")), lambda i: F.slice(
         "words", after(i) + 1, F.greatest(until(i) - after(i), F.lit(0)))))
-    return pieces.select("doc_id", F.col("n").cast("long").alias("n_words"), kept.alias("kept"))
+    return parts.select("doc_id", F.col("n").cast("long").alias("n_words"), kept.alias("kept"))
 
 
 def document_remainders(spark: SparkSession, folder: str) -> DataFrame:
