@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerscope.llm.tables import held, stored
+from tickerscope.llm.tables import free_shuffles, held, stored
 
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -71,7 +71,9 @@ def marked_texts(texts: DataFrame, gram: int, window: int) -> DataFrame:
     with held(each, "anchors/prints") as each:
         # Counted before they are shuffled, so a hash that is everywhere arrives as one row a task.
         common = each.groupBy("print").agg(F.sum("times").alias("places")).where("places > 1").select("print")
-        return stored(each.join(common, "print").groupBy("id", "hash").agg(F.collect_set("print").alias("marks")), "anchors/marks")
+        marks = stored(each.join(common, "print").groupBy("id", "hash").agg(F.collect_set("print").alias("marks")), "anchors/marks")
+    free_shuffles(texts.sparkSession)
+    return marks
 
 
 def cuts(hashes: np.ndarray, gap: int) -> np.ndarray:
@@ -102,6 +104,25 @@ def pieces(texts: DataFrame, gram: int, window: int, gap: int) -> DataFrame:
     return texts.select("doc_id", "text_hash", "units", "marks").mapInPandas(cut, "id long, hash long, at int, piece binary, name binary")
 
 
+def spans(starts: str) -> Column:
+    """Runs of consecutive numbers in a sorted array, as ``first, last``."""
+    edge = lambda step: F.filter(starts, lambda s, i: F.coalesce(F.when(i + step >= 0, F.get(starts, i + step)) != s + step, F.lit(True)))
+    return F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))
+
+
+def text_spans(places: DataFrame, whole: Column) -> DataFrame:
+    """``id, hash, spans``: where windows to remove start in each text, as first and last of consecutive starts.
+
+    ``places`` has a row for each piece of a text, with the place ``at`` of its first window, how many ``more``
+    follow, and the ``offsets`` of those to remove; where ``whole`` holds, that is all of them. Spans are in
+    order and don't overlap.
+    """
+    everything = F.array(F.struct(F.col("at").alias("first"), (F.col("at") + F.col("more")).alias("last")))
+    some = F.transform(spans("offsets"), lambda s: F.struct((s["first"] + F.col("at")).alias("first"), (s["last"] + F.col("at")).alias("last")))
+    return (places.withColumn("spans", F.when(whole, everything).otherwise(some)).where("spans is not null")
+            .groupBy("id", "hash").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
+
+
 def units_of(value: object) -> np.ndarray:
     """The units of a text: its bytes, or the word hashes of an array column."""
     if isinstance(value, (bytes, bytearray)):

@@ -9,21 +9,24 @@ Runs that follow each other make one span, across pieces too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.llm.anchors import BASES, marked_texts, pieces, rolling
+from tickerscope.llm.anchors import BASES, marked_texts, pieces, rolling, text_spans
 from tickerscope.llm.prefilter import may_match, possible_matches
-from tickerscope.llm.tables import held, read, stored
+from tickerscope.llm.tables import free_shuffles, held, read, stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 20
 GRAM = 5
 #: About how many words lie between two cuts.
 GAP = 64
+#: Runs are looked up in so many shares, one after the other, so that only one share is shuffled at a time.
+SHARES = 4
 
 
 def with_words(docs: DataFrame, *more: str) -> DataFrame:
@@ -42,16 +45,10 @@ def runs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "start": np.repeat(batch["at"].to_numpy(), counts) + offsets, "offset": offsets, "run": run, "run2": run2})
 
 
-def spans(starts: str) -> Column:
-    """Runs of consecutive numbers in a sorted array, as ``first, last``."""
-    edge = lambda step: F.filter(starts, lambda s, i: F.coalesce(F.when(i + step >= 0, F.get(starts, i + step)) != s + step, F.lit(True)))
-    return F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))
-
-
 def earlier_runs(docs: DataFrame) -> DataFrame:
     """``id, hash, spans``: where runs of twenty words begin that also begin earlier in the corpus.
 
-    A span holds the first and last of consecutive starts. Spans are in order and don't overlap.
+    Spans are as in :func:`tickerscope.llm.anchors.text_spans`.
     """
     hashed = F.transform("words", lambda w: F.xxhash64(w)).alias("units")
     marks = marked_texts(with_words(docs).select("doc_id", "text_hash", hashed), GRAM, WINDOW)
@@ -64,18 +61,21 @@ def earlier_runs(docs: DataFrame) -> DataFrame:
         blocks = found.groupBy("name").agg(F.min(F.struct("id", "at", "piece")).alias("first"))
         blocks = stored(blocks.select("name", "first.*").withColumn("block", F.monotonically_increasing_id()), "substrings/blocks")
         places = stored(found.select("id", "hash", "at", "name", (F.length("piece") / 8 - WINDOW).cast("int").alias("more")), "substrings/places")
+    free_shuffles(docs.sparkSession)
     runs = blocks.select("block", "id", "at", "piece").mapInPandas(runs_of, "block long, id long, start int, offset int, run long, run2 long")
-    with held(runs, "substrings/runs") as runs:
-        reference = runs.groupBy("run", "run2").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-        later = (runs.join(reference, ["run", "run2"]).where(F.struct("id", "start") > F.col("first"))
-                 .groupBy("block").agg(F.array_sort(F.collect_set("offset")).alias("offsets")))
-        later = stored(later, "substrings/later")
+    shares = []
+    with held(runs.withColumn("share", F.pmod("run", F.lit(SHARES))), "substrings/runs", "share") as runs:
+        for share in range(SHARES):
+            own = runs.where(F.col("share") == share).drop("share")
+            reference = own.groupBy("run", "run2").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+            shares.append(stored(own.join(reference, ["run", "run2"]).where(F.struct("id", "start") > F.col("first"))
+                                 .groupBy("block").agg(F.collect_set("offset").alias("offsets")), "substrings/later"))
+            free_shuffles(docs.sparkSession)
+    later = reduce(DataFrame.unionByName, shares).groupBy("block").agg(F.array_sort(F.flatten(F.collect_list("offsets"))).alias("offsets"))
     known = blocks.select("name", "block", F.struct("id", "at").alias("first")).join(later, "block", "left")
-    whole = F.array(F.struct(F.col("at").alias("first"), (F.col("at") + F.col("more")).alias("last")))
-    inside = F.transform(spans("offsets"), lambda s: F.struct((s["first"] + F.col("at")).alias("first"), (s["last"] + F.col("at")).alias("last")))
-    return stored(places.join(known, "name").withColumn("spans", F.when(F.struct("id", "at") > F.col("first"), whole).otherwise(inside))
-                  .where("spans is not null").groupBy("id", "hash").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")),
-                  "substrings/spans")
+    found = stored(text_spans(places.join(known, "name"), F.struct("id", "at") > F.col("first")), "substrings/spans")
+    free_shuffles(docs.sparkSession)
+    return found
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -26,11 +26,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of steps whose results are stored, but for the last job's.
+
+    It does so when the garbage collector of its driver finds their plans unused, which it otherwise
+    asks for every half hour (``spark.cleaner.periodicGC.interval``).
+    """
+    spark._jvm.java.lang.System.gc()
+
+
 @contextmanager
-def held(df: DataFrame, job: str) -> Iterator[DataFrame]:
-    """As :func:`stored`, for a table that is removed again after the block; its results must be stored by then."""
+def held(df: DataFrame, job: str, *folders: str) -> Iterator[DataFrame]:
+    """As :func:`stored`, for a table that is removed again after the block; its results must be stored by then.
+
+    Columns named in ``folders`` become folders, so that a filter on them reads only its part.
+    """
     spark, path = df.sparkSession, run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
