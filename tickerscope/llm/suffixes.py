@@ -3,8 +3,9 @@
 Of every three positions two are sampled. Triples of byte blocks at sampled positions are sorted and
 named by their rank; triples of names give the names of longer prefixes, until they cover 198 bytes.
 Any two positions, moved on by the same 0, 1 or 2 bytes, are both sampled, so with the bytes in
-between these names also place the remaining suffixes, and neighbours with equal prefixes are repeats.
-Only stretches with a repeated anchor take part; a string that occurs twice always has one.
+between these names also place the remaining suffixes, and those with equal prefixes are repeats.
+Only stretches with a repeated anchor take part; a string that occurs twice always has one. They are cut
+into pieces where their bytes say so, and equal pieces take part once.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerscope.llm.anchors import chosen, marked_texts, rolling, units_of
-from tickerscope.llm.tables import read, stored
+from tickerscope.llm.anchors import marked_texts, pieces, text_spans
+from tickerscope.llm.prefilter import possible_matches
+from tickerscope.llm.tables import free_shuffles, held, read, stored
 
 LENGTH = 200
 GRAM = 32
+#: About how many bytes lie between two cuts.
+GAP = 256
 #: Prefix length so far, and how far on the second and third name of a triple begin.
 ROUNDS = ((27, 27, 54), (81, 81, 117))
 NAMED = 198
@@ -33,61 +37,67 @@ def runs(covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def coverage(starts: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` bytes a string of :data:`LENGTH` from one of ``starts`` covers."""
-    steps = np.bincount(starts, minlength=size + 1)[:size + 1] - np.bincount(starts + LENGTH, minlength=size + 1)[:size + 1]
-    return np.cumsum(steps)[:size] > 0
-
-
-def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The parts of each text that strings with a repeated anchor cover."""
-    for batch in batches:
-        for doc_id, text_hash, text, marks in zip(batch["doc_id"].astype("Int64"), batch["text_hash"], batch["units"], batch["marks"]):
-            least, _ = chosen(rolling(units_of(text), GRAM), LENGTH - GRAM + 1)
-            starts = np.flatnonzero(np.isin(least, np.asarray(marks, dtype=np.int64).view(np.uint64)))
-            first, last = runs(coverage(starts, len(text)))
-            yield pd.DataFrame({"id": pd.array([doc_id] * len(first), dtype="Int64"), "hash": text_hash, "at": first.astype(np.int32),
-                                "piece": [bytes(text[a:b]) for a, b in zip(first, last)]})
+def coverage(spans: list | None, size: int) -> np.ndarray:
+    """Which of ``size`` bytes the strings of :data:`LENGTH` cover that start within ``spans``."""
+    covered = np.zeros(size, dtype=bool)
+    for span in spans if spans is not None else ():
+        covered[span["first"]:span["last"] + LENGTH] = True
+    return covered
 
 
 def named(rows: DataFrame, key: list[str], job: str) -> DataFrame:
-    """``stretch, pos, name`` with names in the order of the keys, equal for equal keys."""
-    names = stored(rows.select(*key).distinct().orderBy(*key).withColumn("name", F.monotonically_increasing_id()), f"suffixes/{job}")
-    return stored(rows.join(names, key).select("stretch", "pos", "name"), f"suffixes/{job}_at")
+    """``stretch, pos, name`` with names in the order of the keys, equal for equal keys.
+
+    Rows whose key occurs once are left out, since no repeat begins there.
+    """
+    twice = rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    names = stored(twice.orderBy(*key).withColumn("name", F.monotonically_increasing_id()), f"suffixes/{job}")
+    found = stored(rows.join(names, key).select("stretch", "pos", "name"), f"suffixes/{job}_at")
+    free_shuffles(rows.sparkSession)
+    return found
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
-    """``id, hash, starts``: where strings of 200 bytes begin in ``texts`` (``doc_id, text_hash, units``)
-    that also begin elsewhere."""
+    """``id, hash, spans``: where strings of 200 bytes begin in ``texts`` (``doc_id, text_hash, units``)
+    that also begin elsewhere, as in :func:`tickerscope.llm.anchors.text_spans`."""
     marks = marked_texts(texts, GRAM, LENGTH)
-    parts = (texts.join(marks, texts.doc_id.eqNullSafe(marks.id) & (texts.text_hash == marks.hash))
-             .select("doc_id", "text_hash", "units", "marks").mapInPandas(stretches, "id long, hash long, at int, piece binary"))
-    parts = stored(parts.withColumn("stretch", F.monotonically_increasing_id()), "suffixes/stretches")
+    marked = (possible_matches(texts, F.col("text_hash"), marks.select("hash"))
+              .join(marks, texts.doc_id.eqNullSafe(marks.id) & (texts.text_hash == marks.hash)))
+    with held(pieces(marked, GRAM, LENGTH, GAP), "suffixes/pieces") as found:
+        parts = found.groupBy("name").agg(F.count("*").alias("n"), F.min("piece").alias("piece"))
+        parts = stored(parts.withColumn("stretch", F.monotonically_increasing_id()), "suffixes/stretches")
+        places = stored(found.select("id", "hash", "at", "name", (F.length("piece") - LENGTH).alias("more")), "suffixes/places")
+    free_shuffles(texts.sparkSession)
     first = ROUNDS[0][0]
     sampled = (parts.select("stretch", "piece", F.explode(F.expr(f"sequence(0, length(piece) - {first})")).alias("pos"))
                .where("pos % 3 != 0").select("stretch", "pos", F.expr(f"substring(piece, pos + 1, {first})").alias("block")))
     names = named(sampled, ["block"], "names_27")
     for length, second, third in ROUNDS:
         along = Window.partitionBy("stretch", F.col("pos") % 3).orderBy("pos")
-        triples = names.select("stretch", "pos", F.col("name").alias("a"), F.lead("name", second // 3).over(along).alias("b"),
-                               F.lead("name", third // 3).over(along).alias("c")).where("b is not null and c is not null")
+        ahead = lambda step: F.first("name").over(along.rangeBetween(step, step))
+        triples = names.select("stretch", "pos", F.col("name").alias("a"), ahead(second).alias("b"),
+                               ahead(third).alias("c")).where("b is not null and c is not null")
         names = named(triples, ["a", "b", "c"], f"names_after_{length}")
     # A sampled name places the string that begins with it and those that begin one and two bytes before.
-    placed = (names.join(parts, "stretch").withColumn("back", F.explode(F.array(*[F.lit(k) for k in range(3)])))
+    placed = (names.join(parts.drop("name"), "stretch").withColumn("back", F.explode(F.array(*[F.lit(k) for k in range(3)])))
               .where(f"pos >= back and pos - back + {LENGTH} <= length(piece)")
-              .select("id", "hash", (F.col("at") + F.col("pos") - F.col("back")).alias("start"), "name", "back",
+              .select("stretch", (F.col("pos") - F.col("back")).alias("start"), "name", "back",
                       F.expr("substring(piece, pos - back + 1, back)").alias("before"),
-                      F.expr(f"substring(piece, pos + {NAMED} + 1, 2 - back)").alias("after")).repartition("name", "back", "before", "after"))
+                      F.expr(f"substring(piece, pos + {NAMED} + 1, 2 - back)").alias("after")))
     equal = ["name", "back", "before", "after"]
     twice = placed.groupBy(*equal).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return placed.join(twice, equal).groupBy("id", "hash").agg(F.collect_set("start").alias("starts"))
+    starts = placed.join(twice, equal).groupBy("stretch").agg(F.array_sort(F.collect_set("start")).alias("offsets"))
+    known = parts.select("name", "stretch", "n").join(stored(starts, "suffixes/starts"), "stretch", "left")
+    found = stored(text_spans(places.join(known, "name"), F.col("n") > 1), "suffixes/spans")
+    free_shuffles(texts.sparkSession)
+    return found
 
 
 def remainders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for text, starts in zip(batch["units"], batch["starts"]):
-            covered = coverage(np.asarray([] if starts is None else starts, dtype=np.int64), len(text))
+        for text, spans in zip(batch["units"], batch["spans"]):
+            covered = coverage(spans, len(text))
             kept = np.frombuffer(text, dtype=np.uint8)[~covered].tobytes()
             out.append((len(text), int(covered.sum()), len(runs(covered)[0]), hashlib.sha256(kept).hexdigest()))
         yield pd.concat([batch[["doc_id"]], pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])], axis=1)
@@ -100,9 +110,9 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select("doc_id", F.xxhash64(F.lit("text"), text).alias("text_hash"), F.encode(text, "UTF-8").alias("units"))
-    found = stored(repeated_strings(texts), "suffixes/starts")
+    found = repeated_strings(texts)
     return (texts.join(found, texts.doc_id.eqNullSafe(found.id) & (texts.text_hash == found.hash), "left")
-            .select("doc_id", "units", "starts")
+            .select("doc_id", "units", "spans")
             .mapInPandas(remainders, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 
 
