@@ -149,6 +149,19 @@ def test_the_mix_comes_near_its_targets_and_repeats_at_most_three_times(docs):
         assert own[0].target <= 3 * own[0].source_size
 
 
+def test_small_sources_come_near_their_targets_too(spark):
+    sizes = {"a": 900, "b": 40_000, "c": 310, None: 5_000}
+    # By weights 5, 2, 1 and 5: a and c stop at three times their words, b and null share the rest.
+    rest = sum(sizes.values()) - 3 * (900 + 310)
+    limits = {"a": 2700, "c": 930, None: 15_000, "b": rest - 15_000}
+    rows = [(i, source, size // 10) for source, size in sizes.items() for i in range(10)]
+    taken = Counter()
+    for r in mixing.words_taken(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect():
+        assert r.target == pytest.approx(limits[r.source]) and r.taken <= 3 * r["size"]
+        taken[r.source] += r.taken
+    assert taken == pytest.approx(limits, rel=0.01)
+
+
 def test_neighbours_on_the_curve_are_neighbouring_cells_and_shards_are_even(spark, docs):
     cells = spark.createDataFrame(list(itertools.product(range(4), repeat=3)), "a int, b int, c int")
     path = sorted(sharding.with_hilbert_index(cells, ["a", "b", "c"], 2).collect(), key=lambda r: r.curve)

@@ -1,7 +1,7 @@
 """Mixing the sources of a corpus to target weights.
 
-The words of each source are packed into blocks of a fixed length. Every slot of the output is
-dealt to a source by a random draw, the slots of a source are mapped to its blocks by a
+The words of each source are packed into blocks of a fixed length, shorter ones for small sources, whose
+targets a few long blocks would miss. Every slot of the output is dealt to a source by a random draw, the slots of a source are mapped to its blocks by a
 pseudorandom permutation for each pass over the source, and the blocks are joined by their index.
 """
 
@@ -19,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 BLOCK_WORDS = 64
+#: A source with fewer blocks than this gets shorter ones.
+LEAST_BLOCKS = 256
 SHARD_SLOTS = 8192
 BIN_SLOTS = 4096
 
@@ -50,8 +52,8 @@ def laid_out(docs: DataFrame) -> DataFrame:
             .drop("of", "part", "bucket_start", "offset"))
 
 
-def source_targets(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per source: its words, the words the mix should take, its blocks and its range of slots.
+def source_targets(docs: DataFrame) -> DataFrame:
+    """Per source: its words, the words the mix should take, its blocks, their length and its range of slots.
 
     Sources in code point order, null last, weigh 5, 2, 1 and so on, and share the words of all.
     A target stops at three times the source's words; what is over goes to the other sources by
@@ -77,13 +79,14 @@ def source_targets(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
                                     F.lit(0))))
     target = F.when(F.col("full"), F.col("limit")).otherwise(F.col("rate") * F.col("weight"))
     return (rated.withColumn("target", target)
-            .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+            .withColumn("block_words", F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.expr(f"source_size div {LEAST_BLOCKS}"))))
+            .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block_words")))
             .withColumn("slots", F.when(F.col("source_size") > 0,
                                         F.round(F.col("target") / F.col("source_size") * F.col("blocks")))
                         .otherwise(0).cast("long"))
             .withColumn("last_slot", F.sum("slots").over(by_name.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("first_slot", F.col("last_slot") - F.col("slots"))
-            .select("source", "source_size", "target", "blocks", "slots", "first_slot", "last_slot"))
+            .select("source", "source_size", "target", "block_words", "blocks", "slots", "first_slot", "last_slot"))
 
 
 def drawn_slots(spark: SparkSession, targets: DataFrame, seed: int) -> DataFrame:
@@ -106,23 +109,24 @@ def drawn_slots(spark: SparkSession, targets: DataFrame, seed: int) -> DataFrame
                              F.xxhash64(F.lit(seed), "source", passes)).alias("block")))
 
 
-def packed(layout: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def packed(layout: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per document and block that holds words of it, with the range of these words."""
-    block = F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})"))
-    first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
-    last = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
-    return (layout.where("size > 0").withColumn("block", block)
+    lengths = targets.select(F.col("source").alias("of"), "block_words")
+    block = F.explode(F.expr("sequence(start div block_words, (start + size - 1) div block_words)"))
+    first = F.greatest(F.col("block") * F.col("block_words") - F.col("start"), F.lit(0))
+    last = F.least((F.col("block") + 1) * F.col("block_words") - F.col("start"), F.col("size"))
+    return (layout.where("size > 0").join(lengths, F.col("source").eqNullSafe(F.col("of"))).withColumn("block", block)
             .select("source", "block", "doc_id", "bucket", "place", first.alias("from_word"),
                     (last - first).alias("words")))
 
 
-def mix(layout: DataFrame, targets: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mix(layout: DataFrame, targets: DataFrame, seed: int = 17) -> DataFrame:
     """The mix: for every output shard and slot, the document pieces that fill it.
 
     Columns ``shard, slot, source, doc_id, bucket, place, from_word, words``. Every pass over a
     source uses each block once and there are at most three passes, so no word is taken more often.
     """
-    slots, pieces = drawn_slots(layout.sparkSession, targets, seed), packed(layout, block_words)
+    slots, pieces = drawn_slots(layout.sparkSession, targets, seed), packed(layout, targets)
     same = (slots.block == pieces.block) & slots.source.eqNullSafe(pieces.source)
     return slots.join(pieces, same).select("shard", "slot", slots.source, "doc_id", "bucket", "place",
                                            "from_word", "words")
