@@ -67,9 +67,11 @@ def earlier_runs(docs: DataFrame) -> DataFrame:
     with held(runs.withColumn("share", F.pmod("run", F.lit(SHARES))), "substrings/runs", "share") as runs:
         for share in range(SHARES):
             own = runs.where(F.col("share") == share).drop("share")
-            reference = own.groupBy("run", "run2").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-            shares.append(stored(own.join(reference, ["run", "run2"]).where(F.struct("id", "start") > F.col("first"))
-                                 .groupBy("block").agg(F.collect_set("offset").alias("offsets")), "substrings/later"))
+            firsts = own.groupBy("run", "run2").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+            # Joined as a table, not in the step that counts, so that Spark can split the rows of a run that is everywhere.
+            with held(firsts, "substrings/firsts") as firsts:
+                shares.append(stored(own.join(firsts, ["run", "run2"]).where(F.struct("id", "start") > F.col("first"))
+                                     .groupBy("block").agg(F.collect_set("offset").alias("offsets")), "substrings/later"))
             free_shuffles(docs.sparkSession)
     later = reduce(DataFrame.unionByName, shares).groupBy("block").agg(F.array_sort(F.flatten(F.collect_list("offsets"))).alias("offsets"))
     known = blocks.select("name", "block", F.struct("id", "at").alias("first")).join(later, "block", "left")
