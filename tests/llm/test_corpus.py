@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,19 @@ def test_byte_strings_that_start_twice_are_removed(docs):
     assert as_set(suffixes.without_repeated_strings(docs)) == sorted(expected, key=repr)
 
 
+def test_any_two_positions_can_be_moved_onto_sampled_ones():
+    differences = {(a - b) % suffixes.PERIOD for a in suffixes.COVER for b in suffixes.COVER}
+    assert differences == set(range(suffixes.PERIOD))
+
+
+def test_few_suffixes_stand_for_the_strings_of_a_text():
+    rng = random.Random(2)
+    piece = bytes(rng.choice(b"abcdefgh ") for _ in range(5000))
+    batch = pa.RecordBatch.from_pylist([{"stretch": 1, "piece": piece}])
+    rows = sum(b.num_rows for share in range(suffixes.SHARES) for b in suffixes.sampled_suffixes(share)([batch]))
+    assert rows <= len(piece) / 5
+
+
 def test_word_runs_that_started_earlier_are_removed(docs):
     texts = [(i, WORDS.findall(t or "")) for i, t in made_up_texts()]
     order = lambda i: -1 if i is None else i

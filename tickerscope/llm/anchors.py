@@ -110,15 +110,15 @@ def spans(starts: str) -> Column:
     return F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))
 
 
-def text_spans(places: DataFrame, whole: Column) -> DataFrame:
+def text_spans(places: DataFrame, whole: Column, own: Column) -> DataFrame:
     """``id, hash, spans``: where windows to remove start in each text, as first and last of consecutive starts.
 
     ``places`` has a row for each piece of a text, with the place ``at`` of its first window, how many ``more``
-    follow, and the ``offsets`` of those to remove; where ``whole`` holds, that is all of them. Spans are in
+    follow, and the spans of those to remove in ``own``; where ``whole`` holds, that is all of them. Spans are in
     order and don't overlap.
     """
     everything = F.array(F.struct(F.col("at").alias("first"), (F.col("at") + F.col("more")).alias("last")))
-    some = F.transform(spans("offsets"), lambda s: F.struct((s["first"] + F.col("at")).alias("first"), (s["last"] + F.col("at")).alias("last")))
+    some = F.transform(own, lambda s: F.struct((s["first"] + F.col("at")).alias("first"), (s["last"] + F.col("at")).alias("last")))
     return (places.withColumn("spans", F.when(whole, everything).otherwise(some)).where("spans is not null")
             .groupBy("id", "hash").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.llm.anchors import BASES, marked_texts, pieces, rolling, text_spans
+from tickerscope.llm.anchors import BASES, marked_texts, pieces, rolling, spans, text_spans
 from tickerscope.llm.prefilter import may_match, possible_matches
 from tickerscope.llm.tables import free_shuffles, held, read, stored
 
@@ -75,7 +75,7 @@ def earlier_runs(docs: DataFrame) -> DataFrame:
             free_shuffles(docs.sparkSession)
     later = reduce(DataFrame.unionByName, shares).groupBy("block").agg(F.array_sort(F.flatten(F.collect_list("offsets"))).alias("offsets"))
     known = blocks.select("name", "block", F.struct("id", "at").alias("first")).join(later, "block", "left")
-    found = stored(text_spans(places.join(known, "name"), F.struct("id", "at") > F.col("first")), "substrings/spans")
+    found = stored(text_spans(places.join(known, "name"), F.struct("id", "at") > F.col("first"), spans("offsets")), "substrings/spans")
     free_shuffles(docs.sparkSession)
     return found
 
