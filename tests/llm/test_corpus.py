@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tickerscope.llm import (chat, decontaminate, embeddings, language, licenses, mixing, sharding, shingle_join,
                              substrings, suffixes)
 from tickerscope.llm.components import components
+from tickerscope.sources import fs
+from tickerscope.workspace import checkpoint_root
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -105,6 +107,13 @@ def test_word_runs_that_started_earlier_are_removed(docs):
     assert as_set(substrings.without_repeats(docs)) == sorted(expected, key=repr)
 
 
+def test_large_tables_of_the_shingle_join_are_removed_when_used(spark, docs):
+    shingle_join.similar_documents(docs).count()
+    for name in ("probes", "chosen", "members"):
+        folder = fs.list_dir(spark, f"{checkpoint_root(spark)}/tickerscope/shingles/{name}")
+        assert folder == []
+
+
 @pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
 def test_texts_with_similar_shingles_share_a_component(docs, width, percent):
     rows = [(i, WORDS.findall((t or "").lower())) for i, t in made_up_texts() if i is not None]
