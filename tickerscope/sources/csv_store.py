@@ -43,6 +43,8 @@ CSV_OPTIONS = {
 # empty strings.
 EMPTY_MARKER = "\u0000empty\u0000"
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARKER}
+#: Quoted values can hold line ends, so one task reads a whole file. Large snapshots therefore get several.
+ROWS_PER_FILE = 100_000
 log = logging.getLogger("tickerscope.csv_store")
 
 
@@ -51,7 +53,7 @@ def write_snapshots_csv(rows: DataFrame, root: str) -> int:
     obs = Observation("csv_write")
     counted = rows.select(*schemas.STORE_COLUMNS).hint("rebalance", "batch_id").observe(
         obs, F.count(F.lit(1)).alias("rows"))
-    (counted.write.mode("overwrite").options(**CSV_OPTIONS)
+    (counted.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE)
      .partitionBy("batch_id").csv(root))
     return int(obs.get["rows"])
 
